@@ -32,7 +32,7 @@ def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
   CASE WHEN count({x}) < 4 THEN NULL WHEN stddev_pop({x}) = 0 THEN 0 ELSE kurtosis({x}) END AS kurtosis,
   (SELECT v FROM (SELECT {x} AS v, count(*) AS k FROM {table} WHERE {c} IS NOT NULL GROUP BY 1)
      ORDER BY k DESC, v ASC LIMIT 1) AS mode,
-  count_if({x} = 0) AS n_zeros, count_if({x} < 0) AS n_negatives,
+  count(*) FILTER (WHERE {x} = 0) AS n_zeros, count(*) FILTER (WHERE {x} < 0) AS n_negatives,
   (SELECT count(*) FROM {table}, {fences} f WHERE {x} < f.lo OR {x} > f.hi) AS n_outliers"""
         else:
             stats = """
@@ -41,7 +41,7 @@ def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
   NULL::DOUBLE AS kurtosis, NULL::DOUBLE AS mode, NULL::BIGINT AS n_zeros, NULL::BIGINT AS n_negatives,
   NULL::BIGINT AS n_outliers"""
         blocks.append(f"""SELECT '{name}' AS column_name, {i} AS ordinal, '{dt}' AS dtype, '{role}' AS role,
-  count_if({c} IS NULL) AS n_missing, 100.0 * count_if({c} IS NULL) / count(*) AS pct_missing,
+  count(*) FILTER (WHERE {c} IS NULL) AS n_missing, 100.0 * (count(*) FILTER (WHERE {c} IS NULL)) / count(*) AS pct_missing,
   count(DISTINCT {c}) AS n_distinct,{stats}
 FROM {table}""")
     body = "\nUNION ALL\n".join(blocks)
