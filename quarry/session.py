@@ -68,3 +68,15 @@ def write_table(df: DataFrame, name: str, spark: SparkSession | None = None,
     path = f"{base.rstrip('/')}/{name}/run={new_run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_with_tasks(module) -> None:
+    """Send a module's Python functions to executors by value.
+
+    Pandas UDFs defined in this package then run on executors where the
+    package is not installed; everything else they use (pandas, numpy) is
+    imported there by name as usual.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
