@@ -15,7 +15,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, Dec
                                DoubleType, FloatType, IntegerType, LongType, MapType, ShortType,
                                ByteType, StringType, StructType, TimestampNTZType, TimestampType)
 
-from quarry.functions.stats import pearson, q, sample_kurtosis, sample_skewness
+from quarry.functions.stats import pearson, q, sample_kurtosis, sample_skewness, sample_std
 from quarry.operators.quantiles import (bracket_exprs, frequency_table, quantiles_from_brackets,
                                         wide_pivot)
 from quarry.operators.schema import int_float_columns, role_of, schema_table, string_columns
@@ -47,95 +47,66 @@ def _rows(one_row: DataFrame, structs: list) -> DataFrame:
 def numeric_moments(df: DataFrame, names: list[str], with_brackets: bool = True) -> DataFrame:
     """(column_name, n, mean, std, min, max, n_zeros, n_negatives, skew, kurtosis[, __lo, __hi]).
 
-    One pass; every statistic is computed as double over non-null values.
+    Computed on the long form (column_name, v): one pass whose aggregate list
+    does not grow with the table's width, grouped by column name, so the
+    partial aggregation keeps one small buffer per column and partition.
+    Every column in `names` gets a row, with NULL statistics when it has no values.
     """
-    aggs = []
-    for i, n in enumerate(names):
-        c = q(n).cast("double")
-        parts = [F.lit(n).alias("column_name"), F.count(c).alias("n"), F.avg(c).alias("mean"),
-                 F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
-                 F.count_if(c == 0).cast("bigint").alias("n_zeros"),
-                 F.count_if(c < 0).cast("bigint").alias("n_negatives"),
-                 sample_skewness(c).alias("skew"), sample_kurtosis(c).alias("kurtosis")]
-        if with_brackets:
-            parts += list(bracket_exprs(c, QUARTILES))
-        aggs.append(F.struct(*parts).alias(f"s{i}"))
-    one = df.agg(*aggs)
-    return _rows(one, [F.col(f"s{i}") for i in range(len(names))])
+    if not names:
+        return df.sparkSession.createDataFrame([], "column_name string, n bigint")
+    c = F.col("v")
+    parts = [F.count(c).alias("n"), F.avg(c).alias("mean"), sample_std(c).alias("std"), F.min(c).alias("min"),
+             F.max(c).alias("max"), F.count_if(c == 0).cast("bigint").alias("n_zeros"),
+             F.count_if(c < 0).cast("bigint").alias("n_negatives"),
+             sample_skewness(c).alias("skew"), sample_kurtosis(c).alias("kurtosis")]
+    if with_brackets:
+        parts += list(bracket_exprs(c, QUARTILES))
+    stats = _long(df, names, "double").groupBy("column_name").agg(*parts)
+    order = df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, __o int")
+    filled = order.join(stats, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    for col in ("n_zeros", "n_negatives"):
+        filled = filled.withColumn(col, F.coalesce(col, F.lit(0)).cast("bigint"))
+    return filled.orderBy("__o").drop("__o")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column with the full set of profile statistics (see PROFILE_SCHEMA).
 
     Numeric means integer or floating; strings are categorical; every other type
-    gets only missing and distinct counts.
+    gets only missing and distinct counts. Runs a fixed number of passes however
+    wide the table is; the result, one row per column, is assembled from
+    per-column statistics.
     """
+    from quarry.operators.numeric_stats import numeric_stats
     spark = df.sparkSession
     fields = df.schema.fields
-    meta = schema_table(spark, df.schema)
     num = int_float_columns(df)
     others = [f.name for f in fields if f.name not in set(num)]
-
     counts = df.agg(F.count(F.lit(1)).alias("N"),
-                    *[F.count_if(q(f.name).isNull()).cast("bigint").alias(f"m{i}")
-                      for i, f in enumerate(fields)])
-    missing = _rows(counts, [F.struct(F.lit(f.name).alias("column_name"),
-                                      F.col(f"m{i}").alias("n_missing"),
-                                      F.col("N").alias("N")) for i, f in enumerate(fields)])
-    out = meta.join(missing, "column_name", "left")
-
+                    *[F.count_if(q(f.name).isNull()).alias(f"m{i}") for i, f in enumerate(fields)]).first()
+    n_rows = counts["N"]
+    nd_other = {}
     if others:
-        freq_other = frequency_table(_long(df, others, "string"), ["column_name"])
-        nd_other = freq_other.groupBy("column_name").agg(F.count(F.lit(1)).alias("nd_o"))
-        out = out.join(nd_other, "column_name", "left")
-    else:
-        out = out.withColumn("nd_o", F.lit(None).cast("bigint"))
-
-    if num:
-        moments = numeric_moments(df, num)
-        freq_num = frequency_table(_long(df, num, "double"), ["column_name"])
-        by_col = (freq_num.groupBy("column_name")
-                  .agg(F.count(F.lit(1)).alias("nd_n"),
-                       F.min_by("v", F.struct((-F.col("cnt")).alias("c"), F.col("v").alias("x"))).alias("mode")))
-        quarts = wide_pivot(
-            quantiles_from_brackets(freq_num, moments.select("column_name", "n", "__lo", "__hi"),
-                                    ["column_name"], QUARTILES, few_keys=True),
-            ["column_name"], QUARTILES, QUARTILE_NAMES)
-        bounds = quarts.select("column_name", "q25", "median", "q75",
-                               (F.col("q25") - 1.5 * (F.col("q75") - F.col("q25"))).alias("lower_bound"),
-                               (F.col("q75") + 1.5 * (F.col("q75") - F.col("q25"))).alias("upper_bound"))
-        outl = (freq_num.join(F.broadcast(bounds.select("column_name", "lower_bound", "upper_bound")),
-                              "column_name")
-                .groupBy("column_name")
-                .agg(F.sum(F.when((F.col("v") < F.col("lower_bound")) | (F.col("v") > F.col("upper_bound")),
-                                  F.col("cnt")).otherwise(0)).cast("bigint").alias("n_outliers")))
-        out = (out.join(moments.drop("n", "__lo", "__hi"), "column_name", "left")
-               .join(by_col, "column_name", "left")
-               .join(bounds, "column_name", "left")
-               .join(outl, "column_name", "left"))
-    else:
-        for c in ["mean", "std", "min", "max", "skew", "kurtosis", "mode", "q25", "median", "q75",
-                  "lower_bound", "upper_bound"]:
-            out = out.withColumn(c, F.lit(None).cast("double"))
-        for c in ["n_zeros", "n_negatives", "n_outliers", "nd_n"]:
-            out = out.withColumn(c, F.lit(None).cast("bigint"))
-
-    is_num = F.col("role") == "numeric"
-    numeric_dtype = F.col("column_name").isin(num) if num else F.lit(False)
-    return out.select(
-        "column_name", F.col("ordinal").cast("int"), "dtype",
-        F.when(numeric_dtype, F.lit("numeric")).when(F.col("role") == "categorical", "categorical")
-         .otherwise("other").alias("role"),
-        F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
-        F.try_divide(100.0 * F.col("n_missing"), F.col("N")).alias("pct_missing"),
-        F.coalesce(F.when(numeric_dtype, F.col("nd_n")).otherwise(F.col("nd_o")), F.lit(0))
-         .cast("bigint").alias("n_distinct"),
-        "mean", "std", "min", "q25", "median", "q75", "max", "skew", "kurtosis", "mode",
-        F.when(numeric_dtype, F.coalesce("n_zeros", F.lit(0))).cast("bigint").alias("n_zeros"),
-        F.when(numeric_dtype, F.coalesce("n_negatives", F.lit(0))).cast("bigint").alias("n_negatives"),
-        "lower_bound", "upper_bound",
-        F.when(numeric_dtype, F.coalesce("n_outliers", F.lit(0))).cast("bigint").alias("n_outliers"),
-    ).orderBy("ordinal")
+        nd_other = {r["column_name"]: r["nd"] for r in
+                    frequency_table(_long(df, others, "string"), ["column_name"])
+                    .groupBy("column_name").agg(F.count(F.lit(1)).alias("nd")).collect()}
+    stats = numeric_stats(df, num)
+    rows = []
+    for i, f in enumerate(fields):
+        n_missing = counts[f"m{i}"]
+        base = [f.name, i, f.dataType.simpleString(),
+                "numeric" if f.name in stats else role_of(f.dataType),
+                n_missing, (100.0 * n_missing / n_rows) if n_rows else None]
+        if f.name in stats:
+            s = stats[f.name]
+            rows.append(tuple(base + [s.get("n_distinct", 0), s.get("mean"), s.get("std"), s.get("min"),
+                                      s.get("q0.25"), s.get("q0.5"), s.get("q0.75"), s.get("max"), s.get("skew"),
+                                      s.get("kurtosis"), s.get("mode"), s.get("n_zeros", 0),
+                                      s.get("n_negatives", 0), s.get("lower_bound"), s.get("upper_bound"),
+                                      s.get("n_outliers", 0)]))
+        else:
+            rows.append(tuple(base + [nd_other.get(f.name, 0)] + [None] * 15))
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def logical_size_expr(df: DataFrame):
@@ -220,17 +191,13 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, std, min, q25, median, q75, max per numeric column (exact quartiles)."""
+    from quarry.operators.numeric_stats import numeric_stats
     names = columns if columns is not None else int_float_columns(df)
-    moments = numeric_moments(df, names)
-    freq = frequency_table(_long(df, names, "double"), ["column_name"])
-    quarts = wide_pivot(quantiles_from_brackets(freq, moments.select("column_name", "n", "__lo", "__hi"),
-                                                ["column_name"], QUARTILES, few_keys=True),
-                        ["column_name"], QUARTILES, QUARTILE_NAMES)
-    order = spark_order(df, names)
-    return (moments.join(quarts, "column_name", "left").join(order, "column_name")
-            .orderBy("__ord")
-            .select("column_name", F.col("n").cast("bigint").alias("count"), "mean", "std", "min",
-                    "q25", "median", "q75", "max"))
+    stats = numeric_stats(df, names, with_modes=False, with_fences=False)
+    rows = [(n, stats[n].get("n", 0), stats[n].get("mean"), stats[n].get("std"), stats[n].get("min"),
+             stats[n].get("q0.25"), stats[n].get("q0.5"), stats[n].get("q0.75"), stats[n].get("max")) for n in names]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
+                                                 "min double, q25 double, median double, q75 double, max double")
 
 
 def spark_order(df: DataFrame, names: list[str]) -> DataFrame:
@@ -287,32 +254,31 @@ def correlation_pairs(names: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
 
 
-def correlation_matrix(df: DataFrame, columns: list[str] | None = None, block: int = 256) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r for every pair col1 before col2, over rows where both are present.
 
-    Pairs are aggregated in blocks of `block` so very wide tables stay within a
-    manageable aggregate per pass.
+    Each row is expanded into one (pair, x, y) row per pair that has both values,
+    and the regression aggregates run grouped by pair: the aggregate list stays
+    four long however wide the table is, and each partition sends one small
+    buffer per pair to the final aggregation.
     """
     names = columns if columns is not None else int_float_columns(df)
     pairs = correlation_pairs(names)
-    parts = []
-    for start in range(0, len(pairs), block):
-        chunk = pairs[start:start + block]
-        structs = []
-        for (i, j) in chunk:
-            a, b = q(names[i]).cast("double"), q(names[j]).cast("double")
-            structs.append(F.struct(F.lit(names[i]).alias("col1"), F.lit(names[j]).alias("col2"),
-                                    F.lit(i).alias("i1"), F.lit(j).alias("i2"),
-                                    F.regr_count(b, a).cast("bigint").alias("n_pairs"),
-                                    pearson(a, b).alias("r")).alias(f"p{len(structs)}"))
-        one = df.agg(*structs)
-        parts.append(_rows(one, [F.col(f"p{k}") for k in range(len(chunk))]))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "col1 string, col2 string, n_pairs bigint, r double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("i1", "i2").select("col1", "col2", "n_pairs", "r")
+    schema = "col1 string, col2 string, n_pairs bigint, r double"
+    if not pairs:
+        return df.sparkSession.createDataFrame([], schema)
+    cols = [F.struct(q(names[i]).cast("double").alias("x"), q(names[j]).cast("double").alias("y")).alias(f"p{k}")
+            for k, (i, j) in enumerate(pairs)]
+    long_df = (df.select(*cols).unpivot([], [f"p{k}" for k in range(len(pairs))], "pair", "xy")
+               .where(F.col("xy.x").isNotNull() & F.col("xy.y").isNotNull()))
+    x, y = F.col("xy.x"), F.col("xy.y")
+    stats = long_df.groupBy("pair").agg(F.count(F.lit(1)).alias("n_pairs"), pearson(x, y).alias("r"))
+    meta = df.sparkSession.createDataFrame(
+        [(f"p{k}", names[i], names[j], i, j) for k, (i, j) in enumerate(pairs)],
+        "pair string, col1 string, col2 string, i1 int, i2 int")
+    return (meta.join(stats, "pair", "left")
+            .select("col1", "col2", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "r", "i1", "i2")
+            .orderBy("i1", "i2").drop("i1", "i2"))
 
 
 def high_correlations(df: DataFrame, threshold: float = 0.5, strong: float = 0.8,
@@ -329,26 +295,21 @@ def high_correlations(df: DataFrame, threshold: float = 0.5, strong: float = 0.8
                        (F.abs("r") > strong).alias("strong"))
 
 
-def iqr_bounds(df: DataFrame, column: str) -> DataFrame:
-    """One row: q25, q75, lower_bound, upper_bound of one column (exact quartiles)."""
-    moments = numeric_moments(df, [column])
-    freq = frequency_table(_long(df, [column], "double"), ["column_name"])
-    quarts = wide_pivot(quantiles_from_brackets(freq, moments.select("column_name", "n", "__lo", "__hi"),
-                                                ["column_name"], QUARTILES, few_keys=True),
-                        ["column_name"], QUARTILES, QUARTILE_NAMES)
-    return quarts.select("q25", "q75",
-                         (F.col("q25") - 1.5 * (F.col("q75") - F.col("q25"))).alias("lower_bound"),
-                         (F.col("q75") + 1.5 * (F.col("q75") - F.col("q25"))).alias("upper_bound"))
+def iqr_bounds(df: DataFrame, column: str) -> tuple[float | None, float | None]:
+    """(lower_bound, upper_bound): the 1.5·IQR fences of one column from exact quartiles."""
+    from quarry.operators.numeric_stats import numeric_stats
+    s = numeric_stats(df, [column], with_modes=False, with_fences=True)[column]
+    return s.get("lower_bound"), s.get("upper_bound")
 
 
 def outlier_rows(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
     """Rows whose `column` lies strictly outside the IQR fences, with the fences attached.
 
-    The fences are scalar subqueries evaluated once, so the big side never shuffles.
+    The fences are two numbers computed first, so the row filter is a plain
+    projection and filter on the scan: no join, no shuffle.
     """
-    bounds = iqr_bounds(df, column)
-    lo = bounds.select("lower_bound").scalar()
-    hi = bounds.select("upper_bound").scalar()
+    lo_v, hi_v = iqr_bounds(df, column)
+    lo, hi = F.lit(lo_v).cast("double"), F.lit(hi_v).cast("double")
     c = q(column).cast("double")
     return (df.select(*[q(k) for k in keep], c.alias(column))
             .where((c < lo) | (c > hi))
@@ -389,26 +350,13 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
 def box_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the fences) and points beyond them."""
+    from quarry.operators.numeric_stats import numeric_stats
     names = columns if columns is not None else int_float_columns(df)
-    moments = numeric_moments(df, names)
-    freq = frequency_table(_long(df, names, "double"), ["column_name"])
-    quarts = wide_pivot(quantiles_from_brackets(freq, moments.select("column_name", "n", "__lo", "__hi"),
-                                                ["column_name"], QUARTILES, few_keys=True),
-                        ["column_name"], QUARTILES, QUARTILE_NAMES)
-    fences = quarts.select("column_name", "q25", "median", "q75",
-                           (F.col("q25") - 1.5 * (F.col("q75") - F.col("q25"))).alias("lo"),
-                           (F.col("q75") + 1.5 * (F.col("q75") - F.col("q25"))).alias("hi"))
-    whiskers = (freq.join(F.broadcast(fences.select("column_name", "lo", "hi")), "column_name")
-                .groupBy("column_name")
-                .agg(F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("whisker_low"),
-                     F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high"),
-                     F.sum(F.when((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi")), F.col("cnt"))
-                           .otherwise(0)).alias("n_beyond")))
-    order = spark_order(df, names)
-    return (order.join(fences, "column_name", "left").join(whiskers, "column_name", "left")
-            .orderBy("__ord")
-            .select("column_name", "q25", "median", "q75", "whisker_low", "whisker_high",
-                    F.coalesce("n_beyond", F.lit(0)).cast("bigint").alias("n_beyond")))
+    stats = numeric_stats(df, names, with_modes=False, with_fences=True)
+    rows = [(n, stats[n].get("q0.25"), stats[n].get("q0.5"), stats[n].get("q0.75"), stats[n].get("whisker_low"),
+             stats[n].get("whisker_high"), stats[n].get("n_outliers", 0)) for n in names]
+    return df.sparkSession.createDataFrame(rows, "column_name string, q25 double, median double, q75 double, "
+                                                 "whisker_low double, whisker_high double, n_beyond bigint")
 
 
 def shape_label(skew):
@@ -431,24 +379,11 @@ def distribution_shape(df: DataFrame, columns: list[str] | None = None) -> DataF
 
 def column_stat(df: DataFrame, column: str) -> DataFrame:
     """mean, max, min, median, std and distinct count of one column, one row each."""
-    c = q(column).cast("double")
-    one = df.agg(F.avg(c).alias("mean"), F.max(c).alias("max"), F.min(c).alias("min"),
-                 F.stddev_samp(c).alias("std"), F.count_distinct(c).cast("double").alias("distinct"))
-    med = median_single(df, column).select("median").scalar()
-    joined = one.withColumn("median", med)
-    names = ["mean", "max", "min", "median", "std", "distinct"]
-    return _rows(joined, [F.struct(F.lit(n).alias("statistic"), F.col(n).cast("double").alias("value"))
-                          for n in names])
-
-
-def median_single(df: DataFrame, column: str) -> DataFrame:
-    """One row holding the exact median of one column (NULL without values)."""
-    moments = numeric_moments(df, [column])
-    freq = frequency_table(_long(df, [column], "double"), ["column_name"])
-    med = wide_pivot(quantiles_from_brackets(freq, moments.select("column_name", "n", "__lo", "__hi"),
-                                             ["column_name"], QUARTILES, few_keys=True),
-                     ["column_name"], QUARTILES, QUARTILE_NAMES)
-    return moments.select("column_name").join(med, "column_name", "left").select("median")
+    from quarry.operators.numeric_stats import numeric_stats
+    st = numeric_stats(df, [column], probs=[0.5], with_modes=True, with_fences=False)[column]
+    rows = [("mean", st.get("mean")), ("max", st.get("max")), ("min", st.get("min")), ("median", st.get("q0.5")),
+            ("std", st.get("std")), ("distinct", float(st.get("n_distinct", 0)))]
+    return df.sparkSession.createDataFrame(rows, "statistic string, value double")
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 10) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-EDGE = 3
+SMALL_FACTOR = 4
 
 
 def frequency_table(long_df: DataFrame, keys: list[str], value_col: str = "v") -> DataFrame:
@@ -40,49 +40,43 @@ def bracket_exprs(value: F.Column, probs: list[float], accuracy: int = DEFAULT_A
 
 
 def quantiles_from_brackets(freq: DataFrame, brackets: DataFrame, keys: list[str],
-                            probs: list[float], few_keys: bool = True) -> DataFrame:
+                            probs: list[float], few_keys: bool = True,
+                            accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact quantiles from a frequency table and per-key brackets.
 
     `brackets` has columns keys, n (non-null count), __lo and __hi (arrays aligned
     with `probs`). Returns (keys, p, quantile); keys without values give no row.
     `few_keys` says the key groups are bounded (column names, or none at all), so
     the per-key targets are broadcast; otherwise the planner and AQE decide.
+
+    With n of at least SMALL_FACTOR·accuracy values the bracket spans at least
+    4n/accuracy ranks on each side, more than the sketch's rank error plus the
+    two ranks by which its rank convention can differ from interpolation. Below
+    that, the whole (small) key is the bracket.
     """
     if not keys:
         freq = freq.withColumn("__k", F.lit(0))
         brackets = brackets.withColumn("__k", F.lit(0))
-        out = quantiles_from_brackets(freq, brackets, ["__k"], probs, True)
+        out = quantiles_from_brackets(freq, brackets, ["__k"], probs, True, accuracy)
         return out.drop("__k")
+    small = F.col("n") < SMALL_FACTOR * accuracy
     targets = (brackets.where(F.col("n") > 0)
                .select(*keys, "n", F.posexplode(F.arrays_zip("__lo", "__hi")).alias("pi", "b"))
                .select(*keys, "n", "pi",
                        F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("pi") + 1).alias("p"),
-                       F.col("b.__lo").alias("lo"), F.col("b.__hi").alias("hi")))
+                       F.when(small, F.lit(float("-inf"))).otherwise(F.col("b.__lo")).alias("lo"),
+                       F.when(small, F.lit(float("inf"))).otherwise(F.col("b.__hi")).alias("hi")))
     targets = (targets
                .withColumn("pos", F.col("p") * (F.col("n") - 1))
                .withColumn("i_lo", F.floor("pos"))
                .withColumn("i_hi", F.ceil("pos")))
     if few_keys:
         targets = F.broadcast(targets)
-    # side: -1 below the bracket, 0 inside, 1 above. The sketch's rank
-    # convention differs from linear interpolation by up to two ranks, so the
-    # EDGE nearest distinct values on each side are kept as candidates too.
-    joined = (freq.join(targets, keys)
-              .withColumn("side", F.when(F.col("v") < F.col("lo"), -1)
-                          .when(F.col("v") > F.col("hi"), 1).otherwise(0)))
-    w_edge = Window.partitionBy(*keys, "pi", "side").orderBy(
-        F.when(F.col("side") < 0, -F.col("v")).otherwise(F.col("v")))
-    edges = (joined.where(F.col("side") != 0)
-             .withColumn("rn", F.row_number().over(w_edge))
-             .where(F.col("rn") <= EDGE).drop("rn"))
-    cands = joined.where(F.col("side") == 0).unionByName(edges)
+    joined = freq.join(targets, keys)
     below = (joined.groupBy(*keys, "pi")
-             .agg(F.sum(F.when(F.col("side") < 0, F.col("cnt")).otherwise(0)).alias("below_all"))
-             .join(edges.where(F.col("side") < 0).groupBy(*keys, "pi").agg(F.sum("cnt").alias("below_edge")),
-                   keys + ["pi"], "left")
-             .select(*keys, "pi", (F.col("below_all") - F.coalesce("below_edge", F.lit(0))).alias("below")))
+             .agg(F.sum(F.when(F.col("v") < F.col("lo"), F.col("cnt")).otherwise(0)).alias("below")))
     w = Window.partitionBy(*keys, "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (cands
+    ranked = (joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
               .withColumn("cum", F.sum("cnt").over(w))
               .join(below, keys + ["pi"])
               .withColumn("last", F.col("below") + F.col("cum") - 1)
