@@ -171,8 +171,10 @@ def _pair_state(key, pdfs, state, max_gap_seconds: float = 0.5):
 
 def pair_moves_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     halves = C.move_halves(events).withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", delay)
-    return halves.groupBy("watcher_id", "cookie").applyInPandasWithState(
+    paired = halves.where(F.col("cookie").isNotNull()).groupBy("watcher_id", "cookie").applyInPandasWithState(
         _pair_state, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    # Halves without a cookie never pair: they pass straight through, holding no state.
+    return paired.unionByName(C.unpairable(halves))
 
 
 def pair_moves_job(spark: SparkSession, base_dir: str, sink: str | None = None,
