@@ -9,6 +9,7 @@ importances, batch and stream scoring) reuse one fit instead of refitting.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from quarry.operators import models as M
 from quarry.plans.common import loans, students
 from quarry.plans.loan_features import recent_values
 from quarry.session import write_table
+from quarry.sources.tables import spread
 
 
 class Run:
@@ -83,19 +85,21 @@ def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name
         prepared = prepared.withColumn("y", index[F.col("label")])
     else:
         prepared = prepared.withColumn("y", F.col("label").cast("double"))
-    data = M.persisted(M.with_vector(prepared).select(id_col, "is_test", "label", F.col("y").alias("yl"), "fv")
-                       .withColumnRenamed("label", "raw_label").withColumnRenamed("yl", "label"))
+    # Iterative fitters reread the training frame many times: keep it, spread over the cores.
+    data = M.persisted(spread(M.with_vector(prepared).select(id_col, "is_test", "label", F.col("y").alias("yl"), "fv")
+                              .withColumnRenamed("label", "raw_label").withColumnRenamed("yl", "label")))
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
     n_train = train.count()
     path = S.new_run_path(spark, name)
     candidates = M.CLASSIFIERS if task == "classification" else M.REGRESSORS
-    rows = []
-    fitted = []
-    for cand in candidates:
+    n_classes = len(label_values) if label_values else None
+
+    def fit_one(cand):
+        """Fit, evaluate and save one candidate; a failure is recorded, not raised."""
         try:
             if task == "classification":
-                model = M.fit_classifier(cand, train, len(label_values), n_train, params)
+                model = M.fit_classifier(cand, train, n_classes, n_train, params)
                 pred = M.class_probabilities(model, test).select(
                     F.lit(cand).alias("model"), "label", F.col("pred").cast("double").alias("pred"))
                 mets = E.classification_metrics(pred, ["model"], "label", "pred").collect()
@@ -108,12 +112,16 @@ def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name
                 scores = {k: m[k] for k in ("r2", "mse", "mae", "rmse")}
                 primary = scores.get("r2")
             model.save(f"{path}/models/{cand}")
-            fitted.append((cand, primary))
-            rows += [(cand, k, float(v) if v is not None else None) for k, v in scores.items()]
-        except Exception as exc:  # a failed candidate is recorded, the others still compete
-            rows.append((cand, "error", None))
-            fitted.append((cand, None))
-            print(f"candidate {cand} failed: {exc}")
+            return primary, [(cand, k, float(v) if v is not None else None) for k, v in scores.items()]
+        except Exception:  # a failed candidate is reported; the others still compete
+            return None, [(cand, "error", None)]
+
+    # The candidates are independent MLlib fits over one kept frame; running them
+    # side by side keeps the cluster busy while each waits on its own small jobs.
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        results = list(pool.map(fit_one, candidates))
+    fitted = [(cand, primary) for cand, (primary, _) in zip(candidates, results)]
+    rows = [row for _, rs in results for row in rs]
     data.unpersist()
     best = None
     best_score = None
