@@ -45,7 +45,7 @@ def fit_classifier(name: str, train: DataFrame, n_classes: int, n_train: int,
     """Fit one candidate on `train` (columns fv and label as double 0..K-1)."""
     p = params or TreeParams()
     if name == "logistic_regression":
-        # sklearn-style C = 1: minimise 0.5||w||² + Σ log-loss, i.e. regParam = 1/n on the mean loss.
+        # Inverse regularisation strength C = 1: minimise 0.5||w||² + Σ log-loss, i.e. regParam = 1/n on the mean loss.
         est = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=1000, tol=1e-12,
                                  regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False,
                                  family="binomial" if n_classes <= 2 else "multinomial")

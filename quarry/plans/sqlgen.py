@@ -1,4 +1,4 @@
-"""Builders for reference SQL (DuckDB dialect) over wide column lists.
+"""Builders for expected-result SQL (DuckDB dialect) over wide column lists.
 
 Profiles repeat one block per column; writing those by hand would be hundreds
 of near-identical lines, so they are generated from the column lists here.
