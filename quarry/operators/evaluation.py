@@ -81,19 +81,46 @@ def classification_metrics(df: DataFrame, group: list[str], label: str = "label"
                                                     for m in ["accuracy", "precision", "recall", "f1"]])))
 
 
+def running_totals(df: DataFrame, group: list[str], order_col: str, values: list[str], descending: bool,
+                   inclusive: bool = True, buckets: int = 1024) -> DataFrame:
+    """Add `cum_<v>`: the sum of each value column over rows of the group ordered by `order_col`
+    up to this row (or before it, when not inclusive).
+
+    Rows are split into equal-width buckets of `order_col` per group; each bucket is
+    summed in its own window, and offsets come from the small table of bucket
+    totals. A group's rows are never gathered into one task.
+    """
+    rng = df.groupBy(*group).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"))
+    b = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
+        F.least(F.floor((F.col(order_col) - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * buckets),
+                F.lit(buckets - 1))).cast("int")
+    key = -F.col("__b") if descending else F.col("__b")
+    d = df.join(rng, group).withColumn("__b", b)
+    totals = d.groupBy(*group, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    wb = Window.partitionBy(*group).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "__b", *[F.coalesce(F.sum(f"__t_{v}").over(wb), F.lit(0)).alias(f"__o_{v}")
+                                            for v in values])
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*group, "__b").orderBy(order).rowsBetween(*frame)
+    out = d.join(offsets, group + ["__b"])
+    for v in values:
+        out = out.withColumn(f"cum_{v}", F.col(f"__o_{v}") + F.coalesce(F.sum(v).over(w), F.lit(0)))
+    return out.drop("__lo", "__hi", "__b", *[f"__o_{v}" for v in values])
+
+
 def roc_curve(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
     """TPR and FPR at every distinct score threshold, plus a (0, 0) start with null threshold.
 
-    Scores are grouped first, so the running sums run over distinct thresholds
-    per group, not over raw rows.
+    Scores are grouped first, then running sums over descending thresholds are
+    computed in score buckets, so no model's thresholds meet in one task.
     """
     by_t = (df.groupBy(*group, F.col(score).alias("threshold"))
             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
-    w = Window.partitionBy(*group).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy(*group)
-    cum = (by_t.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-           .withColumn("P", F.sum("pos").over(wt)).withColumn("Q", F.sum("neg").over(wt)))
-    pts = cum.select(*group, "threshold", (F.col("fp") / F.col("Q")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
+    totals = by_t.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("Q"))
+    cum = running_totals(by_t, group, "threshold", ["pos", "neg"], descending=True).join(totals, group)
+    pts = cum.select(*group, "threshold", (F.col("cum_neg") / F.col("Q")).alias("fpr"),
+                     (F.col("cum_pos") / F.col("P")).alias("tpr"))
     start = df.select(*group).distinct().select(*group, F.lit(None).cast("double").alias("threshold"),
                                                 F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return pts.unionByName(start)
@@ -107,10 +134,9 @@ def auc_rank(df: DataFrame, group: list[str], label_is_pos, score: str = "score"
     """
     by_s = (df.groupBy(*group, F.col(score).alias("s"))
             .agg(F.count_if(label_is_pos).alias("pos"), F.count_if(~label_is_pos).alias("neg")))
-    w = Window.partitionBy(*group).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = by_s.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    below = running_totals(by_s, group, "s", ["neg"], descending=False, inclusive=False)
     return below.groupBy(*group).agg(
-        F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))),
+        F.try_divide(F.sum(F.col("pos") * (F.col("cum_neg") + 0.5 * F.col("neg"))),
                      F.sum("pos").cast("double") * F.sum("neg")).alias("auc"),
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
 

@@ -140,13 +140,20 @@ def strength_label(r):
 
 
 def target_correlation(df: DataFrame, target: str) -> DataFrame:
-    """Pearson r of each other numeric column with the target, strongest first."""
+    """Pearson r of each other numeric column with the target, strongest first.
+
+    Each row is expanded into one (column, x, target) row per column with a value,
+    and r is aggregated grouped by column, so the aggregate list does not grow
+    with the table's width.
+    """
     names = [c for c in int_float_columns(df) if c != target]
     y = q(target).cast("double")
-    structs = [F.struct(F.lit(n).alias("column_name"), F.lit(i).alias("ordinal"),
-                        pearson(q(n).cast("double"), y).alias("r")).alias(f"s{i}")
-               for i, n in enumerate(names)]
-    rows = _rows(df.agg(*structs), [F.col(f"s{i}") for i in range(len(names))]).where(F.col("r").isNotNull())
+    cols = [F.struct(F.lit(n).alias("column_name"), F.lit(i).alias("ordinal"), q(n).cast("double").alias("x"))
+            for i, n in enumerate(names)]
+    long_df = (df.where(y.isNotNull()).select(y.alias("y"), F.inline(F.array(*cols)))
+               .where(F.col("x").isNotNull()))
+    rows = (long_df.groupBy("column_name", "ordinal").agg(pearson(F.col("x"), F.col("y")).alias("r"))
+            .where(F.col("r").isNotNull()))
     w = Window.orderBy(F.desc(F.abs("r")), "ordinal")
     return rows.select("column_name", "r", F.row_number().over(w).cast("int").alias("rank"),
                        strength_label(F.col("r")).alias("strength"),
