@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.stats import q
 
 
 def class_grid(df: DataFrame, group: list[str], label: str, pred: str) -> DataFrame:

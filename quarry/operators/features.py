@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.functions.stats import q
-from quarry.operators.profile import _long, _rows
+from quarry.operators.profile import _long, _long_keys, _rows
 from quarry.operators.quantiles import exact_quantiles, wide_pivot
 from quarry.operators.schema import FLOATING, INTEGRAL
 
@@ -45,7 +45,7 @@ def prune_features(df: DataFrame, target: str, max_missing_pct: float = 50.0,
     miss = _rows(counts, [F.struct(F.lit(n).alias("column_name"), F.lit(i).alias("ordinal"),
                                    F.try_divide(100.0 * F.col(f"m{i}"), F.col("N")).alias("pct_missing"))
                           for i, n in enumerate(names)])
-    freq = _long(labelled, names, "string").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
+    freq = _long_keys(labelled, names).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
     nd = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     kinds = df.sparkSession.createDataFrame(
         [(f.name, "numeric" if isinstance(f.dataType, INTEGRAL + FLOATING)

@@ -16,9 +16,8 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, Dec
                                ByteType, StringType, StructType, TimestampNTZType, TimestampType)
 
 from quarry.functions.stats import pearson, q, sample_kurtosis, sample_skewness, sample_std
-from quarry.operators.quantiles import (bracket_exprs, frequency_table, quantiles_from_brackets,
-                                        wide_pivot)
-from quarry.operators.schema import int_float_columns, role_of, schema_table, string_columns
+from quarry.operators.quantiles import bracket_exprs, frequency_table
+from quarry.operators.schema import int_float_columns, role_of, string_columns
 
 QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_NAMES = ["q25", "median", "q75"]
@@ -39,6 +38,18 @@ def _long(df: DataFrame, names: list[str], cast: str) -> DataFrame:
     return long_df.where(F.col("v").isNotNull()).select(mapping[F.col("slot")].alias("column_name"), "v")
 
 
+def _long_keys(df: DataFrame, names: list[str]) -> DataFrame:
+    """(column_name, v) with v a 128-bit fingerprint of the value's text, for distinct counts.
+
+    Long texts (free-text notes run to thousands of characters) then cost
+    sixteen bytes each in the shuffle; two independent 64-bit hashes make a
+    collision among even 10^12 distinct values a chance of about 10^-15.
+    """
+    long_df = _long(df, names, "string")
+    return long_df.select("column_name", F.struct(F.xxhash64("v").alias("a"),
+                                                  F.xxhash64(F.lit("\u0001"), "v").alias("b")).alias("v"))
+
+
 def _rows(one_row: DataFrame, structs: list) -> DataFrame:
     """Explode a list of same-typed structs of a one-row aggregate into rows."""
     return one_row.select(F.inline(F.array(*structs)))
@@ -88,7 +99,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     nd_other = {}
     if others:
         nd_other = {r["column_name"]: r["nd"] for r in
-                    frequency_table(_long(df, others, "string"), ["column_name"])
+                    frequency_table(_long_keys(df, others), ["column_name"])
                     .groupBy("column_name").agg(F.count(F.lit(1)).alias("nd")).collect()}
     stats = numeric_stats(df, num)
     rows = []

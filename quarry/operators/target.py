@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import pearson, q, student_t_two_sided_p
-from quarry.operators.profile import _long, _rows, category_shares
+from quarry.operators.profile import _long_keys
 from quarry.operators.quantiles import exact_quantiles, wide_pivot
 from quarry.operators.schema import INTEGRAL, FLOATING, int_float_columns
 
@@ -63,7 +63,7 @@ def infer_task(df: DataFrame) -> DataFrame:
         structs.append((f.name, isinstance(f.dataType, INTEGRAL + FLOATING), c))
     # Distinct counts via one frequency table rather than many distinct aggregates.
     names = [s[0] for s in structs]
-    freq = _long(df, names, "string").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
+    freq = _long_keys(df, names).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
     nd = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     meta = df.sparkSession.createDataFrame([(n, i, num) for i, (n, num, _) in enumerate(structs)],
                                            "column_name string, ordinal int, is_num boolean")

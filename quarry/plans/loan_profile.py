@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import profile as P
-from quarry.operators.schema import int_float_columns
 from quarry.plans.common import loans, students
 from quarry.plans.sqlgen import box_sql, correlation_sql, describe_sql, profile_sql, skew_sql
 from quarry.session import write_table

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.plans.loan_models import default_run, score_table
 from quarry.streaming.sources import read_sink, read_stream, run_to_end, stream_paths
