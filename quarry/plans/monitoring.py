@@ -158,3 +158,26 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """R², MSE, MAE and RMSE of each valuation model against surveyor appraisals."""
     v = read_table(spark, base_dir, "valuations")
     return E.regression_metrics(v, GROUP, "appraised_value", "estimated_value")
+
+
+ROC_AUC_SQL = """
+WITH s AS (SELECT DISTINCT * FROM model_scores WHERE label IS NOT NULL),
+bin AS (SELECT model_name FROM s GROUP BY model_name
+        HAVING count(DISTINCT label) = 2 AND min(label) = 0 AND max(label) = 1),
+r AS (SELECT s.model_name, s.label, rank() OVER (PARTITION BY s.model_name ORDER BY score)
+             + (count(*) OVER (PARTITION BY s.model_name, score) - 1) / 2.0 AS rk
+      FROM s JOIN bin USING (model_name))
+SELECT model_name,
+       (sum(rk) FILTER (WHERE label = 1) - count(*) FILTER (WHERE label = 1) * (count(*) FILTER (WHERE label = 1) + 1) / 2.0)
+       / (count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label = 0)) AS roc_auc,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM r GROUP BY model_name
+"""
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area under the ROC curve of each binary scoring model (ties count one half)."""
+    s = evaluated_scores(spark, base_dir)
+    b = s.join(F.broadcast(binary_models(s)), GROUP)
+    auc = E.auc_rank(b, GROUP, F.col("label") == 1, "score")
+    return auc.select(*GROUP, F.col("auc").alias("roc_auc"), (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n_rows"))
