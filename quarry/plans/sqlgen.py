@@ -86,7 +86,7 @@ def correlation_sql(table: str, columns: list[str]) -> str:
     for i, a in enumerate(columns):
         for b in columns[i + 1:]:
             x, y = f"CAST({qi(a)} AS DOUBLE)", f"CAST({qi(b)} AS DOUBLE)"
-            blocks.append(f"""SELECT '{a}' AS col1, '{b}' AS col2, regr_count({y}, {x}) AS n_pairs,
+            blocks.append(f"""SELECT '{a}' AS col1, '{b}' AS col2, CAST(regr_count({y}, {x}) AS BIGINT) AS n_pairs,
   CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0
        THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END AS r
 FROM {table}""")
