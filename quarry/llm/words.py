@@ -41,18 +41,24 @@ class Words:
                 step[0] = 1
             self.powers, self.inverses = map(np.multiply.accumulate, steps)
 
+    def totals(self, data: np.ndarray) -> np.ndarray:
+        """Running totals of a text's bytes, for `spans`."""
+        self._reach(len(data) + 1)
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.value[data] * self.powers[:len(data)], out=total[1:])
+        return total
+
+    def spans(self, total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprints of the bytes from each start to the end beside it."""
+        return mix((total[ends] - total[starts]) * self.inverses[starts])
+
     def __call__(self, text: str | None) -> np.ndarray:
         """Fingerprints of the text's words, in order."""
         data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-        n = len(data)
-        self._reach(n + 1)
-        gap = np.ones(n + 2, np.int8)
+        gap = np.ones(len(data) + 2, np.int8)
         gap[1:-1] = self.between[data]
         edges = np.flatnonzero(np.diff(gap))
-        starts, ends = edges[::2], edges[1::2]
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.value[data] * self.powers[:n], out=total[1:])
-        return mix((total[ends] - total[starts]) * self.inverses[starts])
+        return self.spans(self.totals(data), edges[::2], edges[1::2])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
