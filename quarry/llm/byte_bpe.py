@@ -16,6 +16,7 @@ import sys
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import pandas as pd
 import regex
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import token_counts
-from quarry.llm.token_counts import LONG_TEXT, SPLIT_PATTERN
+from quarry.llm.token_counts import LONG_TEXT, SPACE_RUN, SPLIT_PATTERN
 from quarry.session import ship_with_tasks
 
 #: Bytes that are encoded directly, as a leaf of the tree.
@@ -103,15 +104,16 @@ class Codec:
 
 
 class Encoded(dict):
-    """By piece of text: its ids as text, and the bytes that these decode to."""
+    """By chunk of text (after `lead`): its ids as text, and the bytes that these decode to."""
 
-    def __init__(self, codec: Codec):
+    def __init__(self, codec: Codec, lead: str = ""):
         super().__init__()
-        self.codec = codec
+        self.codec, self.lead, self.pattern = codec, lead, regex.compile(SPLIT_PATTERN)
 
-    def __missing__(self, piece: str) -> tuple[str, bytes]:
-        ids = self.codec.encode(piece.encode("utf-8", "surrogatepass"))
-        self[piece] = out = ",".join(map(str, ids)), self.codec.decode(ids)
+    def __missing__(self, chunk: str) -> tuple[str, bytes]:
+        pieces = self.pattern.findall(self.lead + chunk)
+        ids = [i for piece in pieces for i in self.codec.encode(piece.encode("utf-8", "surrogatepass"))]
+        self[chunk] = out = ",".join(map(str, ids)), self.codec.decode(ids)
         return out
 
 
@@ -127,24 +129,32 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", keep_ids:
 
     @F.pandas_udf(fields)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoded, pattern = Encoded(Codec(shared.value)), regex.compile(SPLIT_PATTERN)
+        codec, pattern = Codec(shared.value), regex.compile(SPLIT_PATTERN)
+        first, later = Encoded(codec), Encoded(codec, " ")
+
+        def parts(text: str) -> Iterator[list[tuple[str, bytes]]]:
+            """Encoded chunks in order: cut at spaces where these begin a piece, else piece by piece."""
+            if text and not SPACE_RUN.search(text):
+                start, *rest = text.split(" ")
+                yield [first[start], *map(later.__getitem__, rest)]
+            elif text:
+                matches = pattern.finditer(text)
+                while some := [first[match[0]] for match in islice(matches, LONG_TEXT)]:
+                    yield some
 
         def row(text: str | None) -> tuple:
-            if len(encoded) > REMEMBERED_PIECES:
-                encoded.clear()
+            for known in (first, later):
+                if len(known) > REMEMBERED_PIECES:
+                    known.clear()
             ids_hash, bytes_hash, n, kept = sha256(), sha256(), 0, []
-            matches = pattern.finditer(text or "") if len(text or "") >= LONG_TEXT else None
-            while True:  # a long text in several rounds, any other in one
-                pieces = pattern.findall(text or "") if matches is None else [m[0] for m, _ in zip(matches, range(LONG_TEXT))]
-                if pieces:
-                    ids, decoded = zip(*map(encoded.__getitem__, pieces))
-                    joined = ",".join(ids)
-                    ids_hash.update(((b"," if n else b"") + joined.encode()))
-                    bytes_hash.update(b"".join(decoded))
-                    n += joined.count(",") + 1
-                    kept += [joined] * keep_ids
-                if matches is None or not pieces:
-                    return (n, ids_hash.hexdigest(), bytes_hash.hexdigest()) + (",".join(kept),) * keep_ids
+            for part in parts(text or ""):
+                ids, decoded = zip(*part)
+                joined = ",".join(filter(None, ids))
+                ids_hash.update((b"," if n else b"") + joined.encode())
+                bytes_hash.update(b"".join(decoded))
+                n += joined.count(",") + bool(joined)
+                kept += [joined] * keep_ids
+            return (n, ids_hash.hexdigest(), bytes_hash.hexdigest()) + (",".join(kept),) * keep_ids
 
         for texts in batches:
             yield pd.DataFrame([row(text) for text in texts], columns=[f.split()[0] for f in fields.split(", ")])

@@ -81,8 +81,8 @@ class PhraseCounts(dict):
         self.automata = [suffix_automaton(sample) for sample in samples]
 
     def __missing__(self, word: str) -> int:
-        spaced = f" {word} "
-        self[word] = packed = sum(count_phrases(spaced, steps) << COUNT_BITS * i for i, steps in enumerate(self.automata))
+        self[word] = packed = sum(count_phrases(f" {part} ", steps) << COUNT_BITS * i
+                                  for part in LETTERS.findall(word) for i, steps in enumerate(self.automata))
         return packed
 
 
@@ -113,12 +113,11 @@ def language_of(text: Column, languages: list[tuple[str, str]], spark: SparkSess
         phrases = PhraseCounts([sample for _, sample in shared.value])
 
         def best(text: str | None) -> tuple[str, float]:
-            words = LETTERS.findall((text or "").lower())
-            if not words or not names:
-                return UNKNOWN, 0.0
             if len(phrases) > REMEMBERED_WORDS:
                 phrases.clear()
-            total = sum(map(phrases.__getitem__, words))
+            total = sum(map(phrases.__getitem__, (text or "").lower().split()))
+            if not total:
+                return UNKNOWN, 0.0
             counts = sorted((total >> COUNT_BITS * i & (1 << COUNT_BITS) - 1, name) for i, name in enumerate(names))
             return counts[0][1], 1 - counts[0][0] / counts[1][0] if len(counts) > 1 else 1.0
 

@@ -33,14 +33,16 @@ PORTION_BYTES = 4_000_000
 LAST = np.iinfo(np.int64).max
 
 
-def parse(data: np.ndarray, hashes: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def parse(data: bytes, hashes: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Running totals of a text and its phrases: trigger, fingerprint, first and last start of a 50-byte string."""
     total, n = hashes.totals(data), len(data) - LENGTH + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
         return total, none.view(np.uint64), none.view(np.uint64), none, none
-    at = np.arange(len(data) - TRIGGER + 1)
-    least, width = hashes.spans(total, at, at + TRIGGER), 1
+    least, width = total[TRIGGER:] - total[:-TRIGGER], 1
+    least *= hashes.inverses[:len(least)]
+    least ^= least >> np.uint64(31)
+    least *= np.uint64(0xBF58476D1CE4E5B9)
     inside = LENGTH - TRIGGER + 1
     while 2 * width <= inside:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -50,10 +52,10 @@ def parse(data: np.ndarray, hashes: Words) -> tuple[np.ndarray, np.ndarray, np.n
     return total, least[first], hashes.spans(total, first, last + LENGTH), first, last
 
 
-def in_order(texts: pd.DataFrame) -> list[tuple[int, np.ndarray]]:
+def in_order(texts: pd.DataFrame) -> list[tuple[int, bytes]]:
     """Ids and bytes of a portion's texts, smallest id first."""
     ids = texts["doc_id"].fillna(LAST).astype("int64") if texts["doc_id"].isna().any() else texts["doc_id"].astype("int64")
-    return sorted(((int(i), np.frombuffer((t or "").encode("utf-8", "surrogatepass"), np.uint8)) for i, t in zip(ids, texts["text"])),
+    return sorted(((int(i), (t or "").encode("utf-8", "surrogatepass")) for i, t in zip(ids, texts["text"])),
                   key=lambda pair: pair[0])
 
 
@@ -171,8 +173,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         for i, data in in_order(texts):
             total, _, phrase, first, last = parse(data, hashes)
             known = elsewhere(phrase) < i
-            for at, name in enumerate(phrase.tolist()):
-                known[at] |= here.setdefault(name, i) < i
+            known |= np.fromiter((here.setdefault(name, i) < i for name in phrase.tolist()), bool, len(phrase))
             change = np.zeros(len(data) + 1, np.int64)
             np.add.at(change, first[known], 1)
             np.add.at(change, last[known] + LENGTH, -1)
@@ -185,7 +186,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             removed = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([0], removed.view(np.int8), [0]))))
             out.append((None if i == LAST else i, len(data), int(removed.sum()), len(edges) // 2,
-                        sha256(data[~removed].tobytes()).hexdigest(), edges.tolist()))
+                        sha256(np.frombuffer(data, np.uint8)[~removed].tobytes()).hexdigest(), edges.tolist()))
         frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed_spans"])
         return frame.astype({"doc_id": "Int64"})
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -27,8 +28,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                  rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: White space after a space, or a space at the end. Without these, every space begins a piece, so a text can be cut there.
+SPACE_RUN = re.compile(r" (?:\s|\Z)")
 #: Pieces whose counts a task remembers.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 #: Texts of more characters are cut one piece at a time, so that no list of all pieces is held.
 LONG_TEXT = 1 << 20
 
@@ -89,6 +92,18 @@ class PieceCounts(dict):
         return count
 
 
+class ChunkCounts(dict):
+    """Token count by what stands between two spaces, the first space included if `lead` is one."""
+
+    def __init__(self, counts: PieceCounts, lead: str):
+        super().__init__()
+        self.counts, self.lead, self.pattern = counts, lead, regex.compile(SPLIT_PATTERN)
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = count = sum(map(self.counts.__getitem__, self.pattern.findall(self.lead + chunk)))
+        return count
+
+
 def token_counter(spark: SparkSession, tokenizer_path: str):
     """A column function: the number of tokens of a text under the vocabulary in a tokenizer's .json file."""
     ship_with_tasks(sys.modules[__name__])
@@ -98,16 +113,22 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         merges, symbols, whole = shared.value
         counts, pattern = PieceCounts(merges, symbols), regex.compile(SPLIT_PATTERN)
+        first, later = ChunkCounts(counts, ""), ChunkCounts(counts, " ")
         cut = regex.compile("|".join(map(regex.escape, sorted(whole, key=len, reverse=True))) or r"(?!)")
 
         def tokens(text: str | None) -> int:
             if not text:
                 return 0
-            if len(counts) > REMEMBERED_PIECES:
-                counts.clear()
+            for known in (counts, first, later):
+                if len(known) > REMEMBERED_PIECES:
+                    known.clear()
             parts = cut.split(text)
             total = len(parts) - 1
             for part in parts:
+                if not SPACE_RUN.search(part):
+                    start, *rest = part.split(" ")
+                    total += first[start] + sum(map(later.__getitem__, rest))
+                    continue
                 pieces = pattern.findall(part) if len(part) < LONG_TEXT else (m[0] for m in pattern.finditer(part))
                 total += sum(map(counts.__getitem__, pieces))
             return total

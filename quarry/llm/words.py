@@ -25,12 +25,8 @@ class Words:
     """Splits texts at the bytes in `between` and fingerprints the words; A-Z count as a-z if `fold`."""
 
     def __init__(self, between: bytes = WHITE_SPACE, fold: bool = True):
-        self.between = np.zeros(256, bool)
-        self.between[list(between)] = True
-        byte = np.arange(256, dtype=np.uint64)
-        if fold:
-            byte[65:91] += np.uint64(32)
-        self.value = mix(byte + np.uint64(1))
+        self.between = bytes(b in between for b in range(256))
+        self.folded = bytes(b + 32 if fold and 65 <= b < 91 else b for b in range(256))
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _reach(self, n: int) -> None:
@@ -41,11 +37,14 @@ class Words:
                 step[0] = 1
             self.powers, self.inverses = map(np.multiply.accumulate, steps)
 
-    def totals(self, data: np.ndarray) -> np.ndarray:
+    def totals(self, data: bytes) -> np.ndarray:
         """Running totals of a text's bytes, for `spans`."""
         self._reach(len(data) + 1)
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.value[data] * self.powers[:len(data)], out=total[1:])
+        value = np.frombuffer(data.translate(self.folded), np.uint8).astype(np.uint64)
+        value += np.uint64(1)
+        value *= self.powers[:len(data)]
+        np.cumsum(value, out=total[1:])
         return total
 
     def spans(self, total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -54,9 +53,9 @@ class Words:
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Fingerprints of the text's words, in order."""
-        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+        data = (text or "").encode("utf-8", "surrogatepass")
         gap = np.ones(len(data) + 2, np.int8)
-        gap[1:-1] = self.between[data]
+        gap[1:-1] = np.frombuffer(data.translate(self.between), np.int8)
         edges = np.flatnonzero(np.diff(gap))
         return self.spans(self.totals(data), edges[::2], edges[1::2])
 
