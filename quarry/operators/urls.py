@@ -34,17 +34,19 @@ def encode_component(c: Column, allowed: str) -> Column:
 
 
 def remove_dot_segments(path: Column) -> Column:
-    """RFC 3986 dot-segment removal over '/'-separated segments."""
-    segs = F.split(path, "/", -1)
-    out = F.aggregate(
-        segs, F.array().cast("array<string>"),
-        lambda acc, s: F.when(s == ".", acc)
-        .when(s == "..", F.when(F.size(acc) > 0, F.slice(acc, 1, F.size(acc) - 1)).otherwise(acc))
-        .otherwise(F.array_append(acc, s)))
-    lead = F.when(path.startswith("/") & ((F.size(out) == 0) | (F.get(out, 0) != "")),
-                  F.concat(F.array(F.lit("")), out)).otherwise(out)
-    trail = F.when(path.endswith("/.") | path.endswith("/.."), F.array_append(lead, F.lit(""))).otherwise(lead)
-    return F.when(path.isNull() | (path == ""), path).otherwise(F.array_join(trail, "/"))
+    """Resolve '.' and '..' in an absolute path, as RFC 3986 section 5.2.4 describes.
+
+    Read from the end, each '..' cancels the next segment to its left that is not cancelled itself.
+    """
+    segments = F.reverse(F.slice(F.split(path, "/", -1), 2, F.length(path) + 1))
+    start = F.struct(F.lit(0).alias("cancel"), F.lit("").alias("path"))
+    resolved = F.aggregate(segments, start, lambda done, segment: F.struct(
+        F.when(segment == "..", done["cancel"] + 1).when(segment == ".", done["cancel"])
+        .otherwise(F.greatest(done["cancel"] - 1, F.lit(0))).alias("cancel"),
+        F.when(segment.isin(".", "..") | (done["cancel"] > 0), done["path"])
+        .otherwise(F.concat(F.lit("/"), segment, done["path"])).alias("path")), lambda done: done["path"])
+    folder = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(resolved, folder)).otherwise(path)
 
 
 def canonical_url_columns(df: DataFrame, col: str = "url") -> DataFrame:
