@@ -125,13 +125,13 @@ def welch_ttest(df: DataFrame, feature: str, target: str, alpha: float = 0.05) -
                 F.min_by("v", "g").alias("v_a"), F.max_by("v", "g").alias("v_b"))
     se_a = F.col("v_a") / F.col("n_a")
     se_b = F.col("v_b") / F.col("n_b")
-    t = (F.col("m_a") - F.col("m_b")) / F.sqrt(se_a + se_b)
-    dof = (se_a + se_b) ** 2 / (se_a ** 2 / (F.col("n_a") - 1) + se_b ** 2 / (F.col("n_b") - 1))
+    t = F.try_divide(F.col("m_a") - F.col("m_b"), F.sqrt(se_a + se_b))  # null for two constant groups
+    dof = F.try_divide((se_a + se_b) ** 2, se_a ** 2 / (F.col("n_a") - 1) + se_b ** 2 / (F.col("n_b") - 1))
     out = (one.where((F.col("k") == 2) & (F.col("n_a") > 1) & (F.col("n_b") > 1))
            .select("group_a", "group_b", F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"),
                    t.alias("t"), dof.alias("df")))
-    return (out.withColumn("p_value", student_t_two_sided_p(F.col("t"), F.col("df")))
-            .withColumn("significant", F.col("p_value") < alpha))
+    p_value = F.when(F.col("t").isNotNull(), student_t_two_sided_p(F.coalesce("t", F.lit(0.0)), F.coalesce("df", F.lit(1.0))))
+    return out.withColumn("p_value", p_value).withColumn("significant", F.col("p_value") < alpha)
 
 
 def strength_label(r):

@@ -9,6 +9,7 @@ importances, batch and stream scoring) reuse one fit instead of refitting.
 from __future__ import annotations
 
 import json
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +113,8 @@ def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name
                 primary = scores.get("r2")
             model.save(f"{path}/models/{cand}")
             return primary, [(cand, k, float(v) if v is not None else None) for k, v in scores.items()]
-        except Exception:  # a failed candidate is reported; the others still compete
+        except Exception as error:  # a failed candidate is reported; the others still compete
+            warnings.warn(f"{cand} could not be fitted: {error}", stacklevel=2)
             return None, [(cand, "error", None)]
 
     # The candidates are independent MLlib fits over one kept frame; running them
@@ -127,6 +129,8 @@ def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name
     for cand, score in fitted:
         if score is not None and (best_score is None or score > best_score):
             best, best_score = cand, score
+    if best is None:
+        raise RuntimeError(f"No candidate could be fitted: {', '.join(candidates)}")
     metrics = spark.createDataFrame(rows, "model string, metric string, value double").withColumn(
         "is_best", F.col("model") == F.lit(best))
     metrics.coalesce(1).write.parquet(f"{path}/metrics")
@@ -291,7 +295,6 @@ def scenario_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     row = base.agg(*[F.first(F.when(F.col("column_name") == f,
                                     F.col("value_text") if run.prep.kinds[f] == "text" else F.col("value_double")),
                              ignorenulls=True).alias(f) for f in run.prep.features])
-    row = row.select(*[F.col(f).cast(df.schema[f].dataType).alias(f) for f in run.prep.features])
     prepared = M.with_vector(run.prep.transform(row, [], fill_text_mode=True))
     scored = M.positive_probability(run.model(run.best), prepared)
     return scored.select(F.col("prediction_1").alias("prediction"), F.col("probability_1").alias("probability"),

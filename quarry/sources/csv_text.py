@@ -53,6 +53,7 @@ def parse_csv_text(text: str) -> tuple[list[str], list[list[str]]]:
     """(header, rows) of one CSV text: BOM dropped, blank lines skipped, rows padded or cut."""
     if text.startswith("﻿"):
         text = text[1:]
+    csv.field_size_limit(sys.maxsize)  # the default refuses long fields
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r and not (len(r) == 1 and r[0].strip() == "")]
     if not rows:
         return [], []
@@ -113,7 +114,8 @@ def infer_types(cells: DataFrame, keys: list[str]) -> DataFrame:
     an all-missing column is double."""
     v = F.col("value")
     present = v.isNotNull()
-    is_int = v.rlike(INT_RE) & F.expr("try_cast(value AS decimal(38,0))").between(-(2 ** 63), 2 ** 63 - 1)
+    in_range = F.expr("try_cast(value AS decimal(38,0))").between(-(2 ** 63), 2 ** 63 - 1)
+    is_int = v.rlike(INT_RE) & F.coalesce(in_range, F.lit(False))  # null: more digits than any 64-bit integer
     is_num = v.rlike(NUM_RE)
     is_bool = F.lower(v).isin("true", "false")
     g = cells.groupBy(*keys).agg(

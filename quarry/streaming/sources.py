@@ -9,12 +9,12 @@ from quarry.session import new_run_id, state_dir
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream `<base_dir>/<name>.parquet` (and files added later under that name)."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream `<base_dir>/<name>.parquet`: one file, or a folder whose part files may grow in number."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{path[:-1]}[t]")  # as a pattern, the path may be a file as well as a folder
 
 
 def with_event_time(df: DataFrame, col: str = "ts", out: str = "et") -> DataFrame:
