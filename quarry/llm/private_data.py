@@ -147,12 +147,13 @@ def redact_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     apart = found.withColumn("_spans", F.when(F.size("private_spans") > 0, F.aggregate(
         "private_spans", F.array().cast(merged), add)))
-    ends = F.concat(F.array(F.lit(0)), F.col("_spans.end"))
+    starts = F.concat(F.array(F.lit(0)), F.slice("_spans.end", F.lit(1), F.size("_spans") - 1))
     kinds = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
-    pieces = F.transform(F.arrays_zip(ends.alias("from"), F.col("_spans").alias("span")), lambda item: F.concat(
-        F.substring(F.col("_text"), item["from"] + 1, F.coalesce(item["span"]["start"], F.length("_text")) - item["from"]),
-        F.coalesce(F.element_at(kinds, item["span"]["kind_order"] + 1), F.lit(""))))
-    redacted = F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(F.array_join(pieces, ""))
+    pieces = F.transform(F.arrays_zip(starts.alias("from"), F.col("_spans").alias("span")), lambda item: F.concat(
+        F.substring(F.col("_text"), item["from"] + 1, item["span"]["start"] - item["from"]),
+        F.element_at(kinds, item["span"]["kind_order"] + 1)))
+    rest = F.substring(F.col("_text"), F.element_at("_spans.end", -1) + 1, F.length("_text"))
+    redacted = F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
     return apart.withColumn(text, redacted).select(*[F.col(f"`{name}`") for name in docs.columns])
 
 

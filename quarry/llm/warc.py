@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.session import ship_with_tasks
 
 FIELDS = ("record_type", "record_id", "refers_to", "target_uri", "warc_date", "source_digest", "block_digest", "content", "record")
-NOT_SHOWN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+NOT_SHOWN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head|title)\b.*?</\1\s*>", re.S | re.I)
 BLOCK_END = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|aside|form|main|pre|blockquote)\b[^>]*>", re.I)
 ANY_TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
