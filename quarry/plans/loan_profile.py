@@ -8,6 +8,7 @@ from quarry.operators import profile as P
 from quarry.plans.common import loans, students
 from quarry.plans.sqlgen import box_sql, correlation_sql, describe_sql, profile_sql, skew_sql
 from quarry.session import write_table
+from quarry.sources.tables import read_table
 
 # loan_applications columns with their Spark types, in table order.
 LOAN_COLUMNS = [
@@ -344,3 +345,13 @@ def outlier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.select(F.row_number().over(Window.orderBy(F.desc("n_outliers"), "ordinal")).cast("int").alias("rank"),
                        "column_name", "lower_bound", "upper_bound", "n_outliers",
                        (100.0 * F.col("n_outliers") / F.lit(n)).alias("pct_outliers"))
+
+
+EVENT_COLUMNS = [("event_id", "bigint"), ("ts", "timestamp_ntz"), ("user_id", "bigint"), ("event_type", "string"),
+                 ("value", "double"), ("props", "string")]
+PROFILE_EVENTS_SQL = profile_sql("events", EVENT_COLUMNS)
+
+
+def profile_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full profile of the events table, over numbers, text and times."""
+    return P.column_profile(read_table(spark, base_dir, "events"))

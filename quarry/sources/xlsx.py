@@ -1,7 +1,6 @@
-"""Spreadsheet workbooks (.xlsx) in a folder, read as one typed table.
+"""Spreadsheet workbooks (.xlsx), held in a column or in a folder, read as one typed table.
 
-Files are loaded with Spark's `binaryFile` source and parsed on executors by
-`mapInPandas` with `zipfile` and `xml.etree` from the standard library: the
+Files are parsed on executors by `mapInPandas` with `zipfile` and `xml.etree` from the standard library: the
 first sheet of each workbook, its first row as the header. The long cells then
 go through the same type inference as CSV uploads, and are pivoted into one
 table whose columns are the union of all headers.
@@ -80,39 +79,35 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
 
 def _cells(batches: Iterator[pd.DataFrame], na: frozenset) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {"source_file": [], "row_number": [], "ordinal": [], "column_name": [], "value": []}
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = [r for r in first_sheet_rows(bytes(content)) if any(v not in (None, "") for v in r)]
-            if not rows:
+            if len(rows) < 2:
                 continue
             header = header_names([h or "" for h in rows[0]])
-            for rn, row in enumerate(rows[1:], start=1):
-                row = (row + [None] * len(header))[:len(header)]
-                for j, v in enumerate(row):
-                    out["source_file"].append(path)
-                    out["row_number"].append(rn)
-                    out["ordinal"].append(j)
-                    out["column_name"].append(header[j])
-                    out["value"].append(None if v is None or v in na else v)
-        yield pd.DataFrame({"source_file": pd.Series(out["source_file"], dtype=object),
-                            "row_number": pd.Series(out["row_number"], dtype="int32"),
-                            "ordinal": pd.Series(out["ordinal"], dtype="int32"),
-                            "column_name": pd.Series(out["column_name"], dtype=object),
-                            "value": pd.Series(out["value"], dtype=object)})
-
-
-def workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """(source_file, row_number, ordinal, column_name, value) for every data cell of every workbook."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+            width = len(header)
+            values = [None if v is None or v in na else v for row in rows[1:] for v in (row + [None] * width)[:width]]
+            n = len(rows) - 1
+            yield pd.DataFrame({"source_file": path, "row_number": [i for i in range(1, n + 1) for _ in header],
+                                "ordinal": [*range(width)] * n, "column_name": header * n,
+                                "value": pd.Series(values, dtype=object)})
+
+
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """(path, content) of every workbook in a folder."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """(source_file, row_number, ordinal, column_name, value) for every data cell of every workbook (path, content)."""
     na = frozenset(NA_TOKENS)
-    return files.mapInPandas(lambda it: _cells(it, na), CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(lambda it: _cells(it, na), CELL_SCHEMA)
 
 
-def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """All workbooks of a folder as one table: source_file, row_number and one typed column
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """All workbooks (path, content) as one table: source_file, row_number and one typed column
     per distinct header name (bigint, double, boolean or string, inferred over all files)."""
-    cells = workbook_cells(spark, folder, pattern)
+    cells = workbook_cells(files)
     types = infer_types(cells, ["column_name"]).select("column_name", "dtype")
     order = cells.groupBy("column_name").agg(F.min("ordinal").alias("o"))
     columns = [(r["column_name"], r["dtype"]) for r in types.join(order, "column_name").orderBy("o", "column_name").collect()]
