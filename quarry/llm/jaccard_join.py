@@ -1,11 +1,13 @@
 """Groups of texts whose sets of word n-grams have a Jaccard similarity over a threshold, found exactly.
 
-Equal sets are one from the start. Two sets that link differ in at most D elements, a bound that follows from their
-sizes. Every set is cut by position into D + 1 blocks; one block at least must then be equal, so the inverted lists hold
-whole blocks, and sets of other sizes or without an equal block are skipped. Sets that meet in lists, directly or through
-others, form clusters. Within a cluster, the set most like the others is compared with all first. The sets that it links
-to are one component already, so their answers to each other follow from its answers, and only the rest are compared
-further. Clusters beyond a task's size are split into blocks of sets, and each pair of blocks is a task.
+Equal sets are one from the start. The elements of a set lie on a circle in the order of their hashes. The inverted lists
+hold blocks of up to eight neighbours, taken at fixed positions of the circle, and every set skips all lists but those of
+its own blocks. Sets that share only a common passage hardly ever have a block in common. Sets that link do in each list
+with a probability of similarity ** 8, and there are enough lists for all of them to fail with odds below MISSED; small sets
+are laid out in several orders for it. Sets that meet in lists, directly or through others, form clusters. Within a
+cluster, the set most like the others is compared with all first. The sets that it links to are one component already, so
+their answers to each other follow from its answers, and only the rest are compared further. Clusters beyond a task's size
+are split into blocks of sets, and each pair of blocks is a task.
 
 Texts without words, null or empty, have an empty set and link with nothing. Rows with equal ids and different texts
 stay apart unless their texts link. Rows without an id get no component. Set fingerprints have 64 bits.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from math import ceil, log, log1p, log2
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,9 @@ TASK_SETS = 1500
 TASK_ELEMENTS = 250_000
 #: Elements compared in one matrix product.
 PRODUCT_WIDTH = 2048
+#: Elements in a block, and the odds that two sets right at the threshold share none.
+BLOCK = 8
+MISSED = 1e-9
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -44,32 +50,39 @@ def fingerprint(elements: np.ndarray) -> int:
 
 
 class Blocks:
-    """Cuts sets into blocks of which sets that link share one. `percent` is the threshold."""
+    """Names the blocks of a set, some of which any linked set has too. `percent` is the threshold."""
 
     def __init__(self, percent: int):
-        self.percent, self.starts = percent, [1, 2]
+        self.percent = percent
+        self.lists = 1 << ceil(log2(max(8, log(MISSED) / log1p(-min(0.99, (percent / 100) ** BLOCK)))))
 
-    def group(self, n: int) -> int:
-        """Group of a set size; sets that link are in the same or in neighbouring groups."""
-        while self.starts[-1] <= n:
-            last = self.starts[-1]
-            self.starts.append(max(last + 1, (last - 1) * 100 // self.percent + 1))
-        return int(np.searchsorted(self.starts, n, side="right")) - 1
+    def layout(self, n: int) -> tuple[int, int]:
+        """Elements in a block and blocks on a circle, for sets of n elements."""
+        return max(1, min(BLOCK, n // 4)), min(self.lists, max(4, 1 << (n // BLOCK).bit_length() - 1 if n >= BLOCK else 0))
 
     def keys(self, elements: np.ndarray) -> np.ndarray:
-        """A key for each block, under the cuts for larger partners and for smaller ones."""
-        group, out = self.group(len(elements)), []
-        content = np.zeros(len(elements) + 1, np.uint64)
-        np.cumsum(mix(elements), out=content[1:])
-        for cut in range(max(0, group - 1), group + 1):
-            self.group(self.starts[cut] + 1)
-            largest = self.starts[cut + 1] - 1
-            both = largest + largest * 100 // self.percent
-            n = both * (100 - self.percent) // (100 + self.percent) + 1
-            borders = (np.arange(1, n, dtype=np.float64) * (2.0 ** 64 / n)).astype(np.uint64)
-            ends = np.concatenate(([0], np.searchsorted(elements, borders), [len(elements)]))
-            out.append(mix(content[ends[1:]] - content[ends[:-1]] + mix(np.arange(n, dtype=np.uint64) + np.uint64(cut << 32))))
-        return np.concatenate(out)
+        """A key for each block, in the set's own layout and in those of smaller sets that it may link to."""
+        n, out = len(elements), []
+        least = -(-n * self.percent // 100)
+        for length, places in sorted({self.layout(size) for size in (range(least, n + 1) if n < 8 * BLOCK else (least, n))}):
+            orders = np.arange(self.lists // places, dtype=np.uint64)[:, None]
+            lead = orders << np.uint64(56)  # one sort serves all orders
+            circle = np.sort(((mix(elements + mix(orders + np.uint64(1))) >> np.uint64(8)) | lead).ravel())
+            starts = np.arange(places, dtype=np.uint64) * np.uint64((1 << 56) // places) | lead
+            first = np.searchsorted(circle, starts.ravel()).reshape(starts.shape)
+            base = np.arange(len(orders))[:, None] * n
+            near = (first - base)[:, :, None] + np.arange(length)
+            out.append(mix(mix(circle[near % n + base[:, :, None]]).sum(axis=2, dtype=np.uint64) + np.uint64(length)).ravel())
+        return np.unique(np.concatenate(out))
+
+
+def meet(key: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the lowest set of each, and the distinct pairs of any other set with the lowest of its list."""
+    order = np.lexsort((prints, key))
+    key, prints = key[order], prints[order]
+    first = np.concatenate(([True], key[1:] != key[:-1]))
+    lowest = prints[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    return key[first], prints[first], np.unique(np.stack((prints, lowest), 1)[prints != lowest], axis=0)
 
 
 def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -131,7 +144,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def block_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, blocks = Words(), Blocks(percent)
         for batch in batches:
-            keys, prints = {}, []
+            keys = {}
             for one in batch["text"]:
                 found = shingle_set(words(one), size)
                 if len(found) and (name := fingerprint(found)) not in keys:
@@ -139,23 +152,21 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             if not keys:
                 continue
             prints = np.repeat(np.fromiter(keys, np.int64, len(keys)), [len(k) for k in keys.values()])
-            key = np.concatenate(list(keys.values()))
+            key, prints, pairs = meet(np.concatenate(list(keys.values())), prints)
+            # One set stands for a list; those that met it here get a list of two, so no list grows with a group of copies.
+            pair = mix(mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)) if len(pairs) else key[:0]
+            key, prints = np.concatenate((key, pair, pair)), np.concatenate((prints, pairs[:, 0], pairs[:, 1]))
             bucket = (key >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            key, prints = key[order].astype(np.uint32), prints[order]
+            key, prints = key[order], prints[order]
             yield pd.DataFrame([(i, key[a:b].tobytes(), prints[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b],
                                columns=["bucket", "keys", "prints"])
 
     def meetings(lists: pd.DataFrame) -> pd.DataFrame:
-        key = np.concatenate([np.frombuffer(k, np.uint32) for k in lists["keys"]])
-        prints = np.concatenate([np.frombuffer(p, np.int64) for p in lists["prints"]])
-        order = np.lexsort((prints, key))
-        key, prints = key[order], prints[order]
-        first = np.concatenate(([True], key[1:] != key[:-1]))
-        lowest = prints[np.flatnonzero(first)[np.cumsum(first) - 1]]
-        pairs = np.unique(np.stack((prints, lowest), 1)[prints != lowest], axis=0)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+        key, prints = (np.concatenate([np.frombuffer(part, kind) for part in lists[name]])
+                       for name, kind in (("keys", np.uint64), ("prints", np.int64)))
+        return pd.DataFrame(meet(key, prints)[2], columns=["a", "b"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         words, out = Words(), []
