@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -79,6 +80,17 @@ def test_groups_equal_brute_force(docs, rows):
     assert got == {i: (len(sets[i]), first[i]) for i in sets}
 
 
+def test_sets_at_the_threshold_share_blocks():
+    rng = np.random.default_rng(7)
+    for percent in (80, 90):
+        blocks = jaccard_join.Blocks(percent)
+        for n in (10, 15, 31, 32, 64, 100, 129, 700, 2000):
+            elements = np.sort(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+            for _ in range(20):
+                part = np.sort(rng.choice(elements, -(-n * percent // 100), replace=False))
+                assert len(np.intersect1d(blocks.keys(elements), blocks.keys(part)))
+
+
 def test_repeats_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "PORTION_BYTES", 5000)
     rng = random.Random(3)
