@@ -2,7 +2,7 @@
 
 An item of n words may differ in k = n // 5 words (inserted, deleted or replaced; none for five words). Cut into k + 1 pieces, at least one
 piece is then left unchanged, so exact hits of pieces give all candidates; the words around each are verified by Myers'
-bit-parallel edit distance. Words are compared without case and punctuation.
+bit-parallel edit distance. Words are compared without case, in every script, and without punctuation.
 
 Items of fewer than five words identify nothing and are not searched for. Null and empty texts hold no items. Items are
 taken in blocks of bounded size, each of which is sent to every task and searched in all texts.
@@ -32,6 +32,11 @@ BLOCK_CHARS = 16_000_000
 KEY_WORDS = 3
 
 
+def without_case(text: str | None) -> str:
+    """The text with equal letters for both cases, so that ÉTÉ is été, STRASSE is straße and ILIK is ılık."""
+    return (text or "").casefold().replace("ı", "i").replace("i\u0307", "i")
+
+
 def best_match(pattern: np.ndarray, text: np.ndarray) -> int:
     """Least number of word edits between the pattern and any part of the text (Myers' algorithm)."""
     n = len(pattern)
@@ -60,7 +65,7 @@ class Benchmark:
         self.words = Words(WHITE_SPACE + PUNCTUATION)
         self.items, keys, pieces = [], [], []
         for item_id, text in items:
-            found = self.words(text)
+            found = self.words(without_case(text))
             n = len(found)
             if n < MIN_WORDS:
                 continue
@@ -77,7 +82,7 @@ class Benchmark:
 
     def search(self, text: str | None) -> list[tuple[int, int, int]]:
         """Items that the text holds: (item id, words in the item, words edited)."""
-        found = self.words(text)
+        found = self.words(without_case(text))
         keys = shingles(found, KEY_WORDS)
         areas = defaultdict(list)
         maybe = np.flatnonzero(self.seen[keys >> np.uint64(44)])

@@ -157,6 +157,16 @@ def test_leaked_items_are_found_with_edits(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(df, items).collect()} == {2, 3, 4}
 
 
+def test_leaked_items_are_found_in_accented_capitals(spark):
+    texts = ["où l'été dernier était né à Orléans le célèbre élève", "die größte Straße führt über fünf schöne Brücken",
+             "ılık İzmir ışıkları güneşli şehir için çok güzel"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    copies = ["OÙ L'ÉTÉ DERNIER ÉTAIT NÉ À ORLÉANS LE CÉLÈBRE ÉLÈVE", texts[1].upper(), "ILIK İZMİR IŞIKLARI GÜNEŞLİ ŞEHİR İÇİN ÇOK GÜZEL"]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(copies)], SCHEMA)
+    hits = df.select("doc_id", decontamination.leaked_items(df.text, items).alias("hits")).collect()
+    assert {r.doc_id: [(h.item_id, h.edited_words) for h in r.hits] for r in hits} == {i: [(i, 0)] for i in range(3)}
+
+
 def test_languages_of_held_out_texts(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = language.document_languages(spark, base).where("held_out").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
