@@ -30,7 +30,7 @@ LENGTH = 50
 TRIGGER = 24
 #: Bytes of text that are parsed together, on average.
 PORTION_BYTES = 4_000_000
-LAST = np.iinfo(np.int64).max
+LAST = int(np.iinfo(np.int64).max)
 
 
 def parse(data: bytes, hashes: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,8 +54,7 @@ def parse(data: bytes, hashes: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def in_order(texts: pd.DataFrame) -> list[tuple[int, bytes]]:
     """Ids and bytes of a portion's texts, smallest id first."""
-    ids = texts["doc_id"].fillna(LAST).astype("int64") if texts["doc_id"].isna().any() else texts["doc_id"].astype("int64")
-    return sorted(((int(i), (t or "").encode("utf-8", "surrogatepass")) for i, t in zip(ids, texts["text"])),
+    return sorted(((int(i), (t or "").encode("utf-8", "surrogatepass")) for i, t in zip(texts["doc_id"], texts["text"])),
                   key=lambda pair: pair[0])
 
 
@@ -99,7 +98,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     for module in (word_functions, sys.modules[__name__]):
         ship_with_tasks(module)
     spark = docs.sparkSession
-    docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    # Missing ids are replaced here, as pandas would turn a column with nulls into floats, which round large ids.
+    docs = docs.select(F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(LAST)).alias("doc_id"), F.col(f"`{text}`").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     portions, buckets = size // PORTION_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.withColumn("portion", F.pmod(F.xxhash64("doc_id", "text"), F.lit(portions)))
@@ -185,10 +185,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 np.add.at(change, starts + LENGTH, -1)
             removed = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([0], removed.view(np.int8), [0]))))
-            out.append((None if i == LAST else i, len(data), int(removed.sum()), len(edges) // 2,
+            out.append((i, len(data), int(removed.sum()), len(edges) // 2,
                         sha256(np.frombuffer(data, np.uint8)[~removed].tobytes()).hexdigest(), edges.tolist()))
-        frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed_spans"])
-        return frame.astype({"doc_id": "Int64"})
+        return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed_spans"])
 
     lists = docs.groupBy("portion").applyInPandas(
         list_phrases, "bucket long, portion long, triggers binary, phrases binary, places binary, ids binary")
@@ -198,7 +197,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = strings.groupBy("bucket").applyInPandas(compare_strings, "portion long, keys binary, ids binary")
     return docs.groupBy("portion").cogroup(marks.unionByName(found).groupBy("portion")).applyInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed_spans array<long>"
-    ).withColumnRenamed("doc_id", doc_id)
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(LAST))).withColumnRenamed("doc_id", doc_id)
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,6 +110,14 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:5] for r in repeated_passages.remove_repeats(df).collect()} == want
 
 
+def test_rows_without_an_id_come_last_and_large_ids_stay_exact(spark):
+    passage = "a passage of more than fifty bytes that all the rows have in common"
+    ids = [None, 2 ** 53 + 1, 2 ** 53 + 2, 5]
+    df = spark.createDataFrame([(i, passage) for i in ids], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.n_removed for r in repeated_passages.remove_repeats(df).collect()}
+    assert got == {5: 0, 2 ** 53 + 1: len(passage), 2 ** 53 + 2: len(passage), None: len(passage)}
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     got = {r.doc_id: r for r in quality.score_quality(docs).collect()}
     for i, text, _ in rows:
