@@ -1,9 +1,9 @@
 """Text quality by weak supervision.
 
-Rules about symbols, repetition, capitals, word shapes and sentence ends vote for or against a text, or abstain.
-Expectation-maximisation over the counted vote patterns estimates how reliable each rule is, and a text is kept if its
-posterior probability of good quality is one half or more. Texts that fail a hard base rule (fewer than ten words, or
-over a fifth of the words inside repeated five-word windows) are never kept.
+Rules about symbols, repeated lines, words equal to the word before, capitals, exclamation marks and word lengths vote
+for or against a text, or abstain. Expectation-maximisation over the counted vote patterns estimates how reliable each
+rule is, and a text is kept if its posterior probability of good quality is one half or more. Texts that fail a hard
+base rule (fewer than ten words, or over a fifth of the words inside repeated five-word windows) are never kept.
 
 Null and empty texts have no words and fail the base rule. Rows are never merged, and repeated rows get equal
 results. An empty table gives an empty result. Repeats of windows are found by 64-bit
@@ -52,6 +52,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         added = _col("span1" if whole == "span5" else part)
         later = F.slice(added, F.lit(step + 1), F.greatest(F.size(added) - step, F.lit(0)))
         out = out.withColumn(PREFIX + whole, F.zip_with(_col(part), later, lambda a, b: F.xxhash64(a, b)))
+    following = F.slice(_col("span1"), F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
+    echoes = F.filter(F.zip_with(_col("span1"), following, lambda a, b: a == b), lambda same: same)
+    out = out.withColumn(PREFIX + "n_echoes", F.size(echoes))
     windows = F.slice(_col("span5"), F.lit(1), F.greatest(F.size(_col("span5")) - WINDOW + 1, F.lit(0)))
     out = out.withColumn(PREFIX + "windows", windows)
     repeats = F.size(F.array_distinct(_col("windows"))) < F.size(_col("windows"))
@@ -66,7 +69,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (done["n"] + start + WINDOW - F.greatest(start, done["end"])).alias("n"), (start + WINDOW).alias("end")))
     out = out.withColumn(PREFIX + "n_repeat_words", F.coalesce(covered["n"], F.lit(0)).cast("long"))
     return out.select(*[F.col(f"`{name}`") for name in docs.columns],
-                      *[_col(name) for name in (*MEASURES, "capitals", "shouts", "n_lines")])
+                      *[_col(name) for name in (*MEASURES, "capitals", "shouts", "n_lines", "n_echoes")])
 
 
 def base_failed() -> Column:
@@ -81,6 +84,7 @@ def rule_votes() -> dict[str, Column]:
     return {"few_symbols": below(share("n_symbols", "n_words"), 0.05, 0.3),
             "distinct_lines": F.when(_col("n_lines") > 3, below(share("n_dup_lines", "n_lines"), 0.1, 0.3)),
             "few_capitals": below(share("capitals", "word_chars"), 0.15, 0.5),
+            "few_echoes": below(share("n_echoes", "n_words"), 0.05, 0.2),
             "calm": below(share("shouts", "n_words"), 0.05, 0.3),
             "word_length": F.when(length.between(2.5, 12), 1).when((length < 1.5) | (length > 30), 0)}
 

@@ -139,6 +139,16 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == set(range(82))
 
 
+def test_quality_rules_drop_words_repeated_in_a_row(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("aeinrst") for _ in range(rng.randint(2, 8))) for _ in range(400)]
+    prose = [" ".join(rng.choices(words, k=40)) for _ in range(95)]
+    # Deliberately corrupted texts: each word two or three times in a row.
+    stutters = [" ".join(" ".join([word] * rng.randint(2, 3)) for word in rng.sample(words, 15)) for _ in range(5)]
+    df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(prose + stutters)], SCHEMA)
+    assert {r.doc_id for r in quality.keep_good_texts(df).collect()} == set(range(95))
+
+
 def test_private_data_is_found_and_redacted(spark):
     # Made-up addresses, numbers and a made-up token.
     text = 'write me@a.example.com or +1 (555) 010-0199, 10.0.0.256, 10.0.0.7; 4111 1111 1111 1111; token = "ab12cd34ef56ab78cd90ef12"'
