@@ -14,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -46,12 +47,12 @@ PAGES_AT_ONCE = 100
 class Node:
     """An element: its own text pieces and child elements, in order."""
 
-    __slots__ = ("tag", "names", "parent", "parts", "depth", "chars", "linked", "tags", "index")
+    __slots__ = ("tag", "names", "parent", "parts", "depth", "chars", "linked", "tags", "alike", "index")
 
     def __init__(self, tag: str, names: str, parent: Node | None):
         self.tag, self.names, self.parent, self.parts = tag, names, parent, []
         self.depth = parent.depth + 1 if parent else 0
-        self.chars = self.linked = self.tags = self.index = 0
+        self.chars = self.linked = self.tags = self.alike = self.index = 0
 
 
 def parse(html: str) -> Node:
@@ -96,7 +97,7 @@ def parse(html: str) -> Node:
 
 
 def elements(root: Node) -> list[Node]:
-    """Block elements in page order, parents first, with the sizes of their subtrees."""
+    """Block elements in page order, parents first, with subtree sizes and numbers of like siblings."""
     out, stack, everything = [], [root], []
     while stack:
         node = stack.pop()
@@ -106,6 +107,10 @@ def elements(root: Node) -> list[Node]:
             out.append(node)
         stack.extend(part for part in reversed(node.parts) if isinstance(part, Node))
     for node in reversed(everything):
+        children = [part for part in node.parts if isinstance(part, Node)]
+        tags = Counter(child.tag for child in children) if children else {}
+        for child in children:
+            child.alike = tags[child.tag]
         node.chars += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
         if node.tag == "a":
             node.linked = node.chars
@@ -120,13 +125,11 @@ def features(node: Node) -> list[float]:
     """What the trees see of an element."""
     words, up = WORD.findall(f"{node.tag} {node.names}"), node.parent
     around = WORD.findall(f"{up.tag} {up.names}") if up else []
-    siblings = [part for part in up.parts if isinstance(part, Node)] if up and len(up.parts) < 200 else []
-    alike = sum(part.tag == node.tag for part in siblings)
     return [np.log1p(node.chars), node.linked / (node.chars + 1), node.chars / (node.tags + 1), float(node.depth),
             float(any(w in ARTICLE_WORDS for w in words)), float(any(w in OTHER_WORDS for w in words)),
             float(any(w in ARTICLE_WORDS for w in around)), float(any(w in OTHER_WORDS for w in around)),
             float(node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre")), float(node.tag in ("ul", "ol", "li")),
-            float(node.tag in ("form", "button", "fieldset")), float(min(alike, 20)),
+            float(node.tag in ("form", "button", "fieldset")), float(min(node.alike, 20)),
             node.chars / (up.chars + 1) if up else 1.0]
 
 

@@ -204,6 +204,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert got == {1: f"A & B\n{text}\ntwo spaces", 2: "", 3: ""}
 
 
+def test_paragraphs_of_long_articles_are_seen_like_those_of_short_ones():
+    for n in (30, 199, 200, 700):
+        root = html_text.parse("<article><h1>Title</h1>" + "<p>some words</p>" * n + "</article>")
+        seen = [html_text.features(node)[11] for node in html_text.elements(root)]
+        assert seen == [0, 1, 1] + [20] * n
+
+
 def test_warc_derivatives_refer_to_their_response():
     body = b"<title>T</title><p>Hello <b>you</b><p>there<a href='/x'>link</a>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
