@@ -5,8 +5,9 @@ place among its siblings. Gradient-boosted regression trees give the probability
 are then decoded from the leaves up so that nothing below a dropped element is kept and the whole tree's probability is
 highest. The trees are fitted once per task set to labelled layouts that `training_pages` composes.
 
-The text of each block has its white space turned into single spaces; blocks are joined by a line feed. Null or empty
-pages, and pages without an article, give an empty text. Rows are never dropped or merged.
+Text directly inside the page's body is taken as paragraphs. The text of each block has its white space turned into
+single spaces; blocks are joined by a line feed. Null or empty pages, and pages without an article, give an empty text.
+Rows are never dropped or merged.
 """
 
 from __future__ import annotations
@@ -93,9 +94,49 @@ def parse(html: str) -> Node:
             here = child
     if at < end:
         here.parts.append(html[at:])
+    wrap_loose_text(root)
     return root
 
 
+def wrap_loose_text(root: Node) -> None:
+    """Put each run of text and inline elements that no block element holds into a paragraph of its own."""
+    if all(part.tag not in INLINE if isinstance(part, Node) else part.isspace() for part in root.parts):
+        return
+    nodes, stack = [], [root]
+    while stack:
+        nodes.append(stack.pop())
+        stack.extend(part for part in nodes[-1].parts if isinstance(part, Node))
+    with_text, with_blocks = set(), set()
+    for node in reversed(nodes[1:]):
+        if node in with_text or any(isinstance(part, str) and not part.isspace() for part in node.parts):
+            with_text.update((node, node.parent))
+        if node in with_blocks or node.tag not in INLINE:
+            with_blocks.add(node.parent)
+    stack = [root]
+    while stack:
+        holder = stack.pop()
+        parts, run = [], []
+        for part in [*holder.parts, None]:
+            if isinstance(part, str) or part and part.tag in INLINE and part not in with_blocks:
+                run.append(part)
+                continue
+            if any(piece in with_text if isinstance(piece, Node) else not piece.isspace() for piece in run):
+                paragraph = Node("p", "", holder)
+                paragraph.parts = run
+                for piece in run:
+                    if isinstance(piece, Node):
+                        piece.parent = paragraph
+                parts.append(paragraph)
+            else:
+                parts += run
+            run = []
+            if part:
+                parts.append(part)
+                if part.tag in INLINE:
+                    stack.append(part)
+        holder.parts = parts
+
+
 def elements(root: Node) -> list[Node]:
     """Block elements in page order, parents first, with subtree sizes and numbers of like siblings."""
     out, stack, everything = [], [root], []
@@ -195,7 +236,7 @@ def block_above(node: Node) -> int:
 
 
 def text_of(root: Node, kept: np.ndarray) -> str:
-    """Text of the kept blocks. Text directly inside the root belongs to no block and is left out."""
+    """Text of the kept blocks."""
     blocks, current, stack = [], [], [root]
     owner = 0
 

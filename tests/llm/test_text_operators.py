@@ -211,6 +211,16 @@ def test_paragraphs_of_long_articles_are_seen_like_those_of_short_ones():
         assert seen == [0, 1, 1] + [20] * n
 
 
+def test_text_directly_inside_the_body_is_judged_too(spark):
+    # Made-up pages.
+    text = " ".join(["some words of the article"] * 8)
+    pages = [f"<html><body>{text}<br>{text} <b>in bold</b></body></html>", f"<body><font size=2>{text}<p>{text}</p>{text}</font>",
+             f'<body>{text}<hr><div class="footer">end</div></body>']
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r.page_id: r.text for r in html_text.extract_main_text(df).collect()}
+    assert got == {0: f"{text} {text} in bold", 1: f"{text}\n{text}\n{text}", 2: text}
+
+
 def test_warc_derivatives_refer_to_their_response():
     body = b"<title>T</title><p>Hello <b>you</b><p>there<a href='/x'>link</a>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
