@@ -4,13 +4,16 @@ An item of n words may differ in k = n // 5 words (inserted, deleted or replaced
 piece is then left unchanged, so exact hits of pieces give all candidates; the words around each are verified by Myers'
 bit-parallel edit distance. Words are compared without case, in every script, and without punctuation.
 
-Items of fewer than five words identify nothing and are not searched for. Null and empty texts hold no items. Items are
+In scripts written without spaces, such as Chinese, Japanese and Thai, each character counts as a word. Items of fewer
+than five words are found as exact copies. They are often ordinary phrases, so a text is not dropped for them. Null and empty texts hold no items. Items are
 taken in blocks of bounded size, each of which is sent to every task and searched in all texts.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,6 +26,7 @@ from quarry.llm import words as word_functions
 from quarry.llm.words import PUNCTUATION, WHITE_SPACE, Words, shingles
 from quarry.session import ship_with_tasks
 
+#: A text is dropped for items of so many words.
 MIN_WORDS = 5
 #: An item may differ in one of so many words.
 WORDS_PER_EDIT = 5
@@ -30,6 +34,12 @@ WORDS_PER_EDIT = 5
 BLOCK_CHARS = 16_000_000
 #: Words of a piece that are looked up first; no piece is shorter.
 KEY_WORDS = 3
+#: White space, punctuation and symbols beyond ASCII.
+GAPS = re.compile("[%s\U0001F000-\U0001FAFF]" % "".join(
+    c for c in map(chr, range(128, 1 << 16)) if unicodedata.category(c)[0] in "PSZ" or c == "\x85"))
+#: Characters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Tai, kana and Chinese characters.
+UNSPACED = re.compile("[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u1950-\u19DF\u1A20-\u1AAF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF"
+                      "\u3400-\u4DBF\u4E00-\u9FFF\uA9E0-\uA9FF\uAA60-\uAADF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF]")
 
 
 def without_case(text: str | None) -> str:
@@ -37,6 +47,12 @@ def without_case(text: str | None) -> str:
     return (text or "").casefold().replace("ı", "i").replace("i\u0307", "i")
 
 
+def spaced(text: str | None) -> str:
+    """The text without case, with ASCII white space or punctuation between all its words."""
+    text = without_case(text)
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", GAPS.sub(" ", text))
+
+
 def best_match(pattern: np.ndarray, text: np.ndarray) -> int:
     """Least number of word edits between the pattern and any part of the text (Myers' algorithm)."""
     n = len(pattern)
@@ -63,16 +79,17 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.words = Words(WHITE_SPACE + PUNCTUATION)
-        self.items, keys, pieces = [], [], []
+        self.items, self.sizes, keys, pieces = [], set(), [], []
         for item_id, text in items:
-            found = self.words(without_case(text))
+            found = self.words(spaced(text))
             n = len(found)
-            if n < MIN_WORDS:
+            if not n:
                 continue
-            edits = min(n // WORDS_PER_EDIT, n // KEY_WORDS - 1)
+            edits, size = max(0, min(n // WORDS_PER_EDIT, n // KEY_WORDS - 1)), min(n, KEY_WORDS)
+            self.sizes.add(size)
             cuts = [n * i // (edits + 1) for i in range(edits + 2)]
             for start, end in zip(cuts, cuts[1:]):
-                keys.append(shingles(found[start:start + KEY_WORDS], KEY_WORDS)[0])
+                keys.append(shingles(found[start:start + size], size)[0])
                 pieces.append((len(self.items), start, end))
             self.items.append((item_id, found, edits))
         order = np.argsort(np.array(keys, np.uint64), kind="stable")
@@ -82,17 +99,19 @@ class Benchmark:
 
     def search(self, text: str | None) -> list[tuple[int, int, int]]:
         """Items that the text holds: (item id, words in the item, words edited)."""
-        found = self.words(without_case(text))
-        keys = shingles(found, KEY_WORDS)
+        found = self.words(spaced(text))
         areas = defaultdict(list)
-        maybe = np.flatnonzero(self.seen[keys >> np.uint64(44)])
-        first, last = (np.searchsorted(self.keys, keys[maybe], side=side) for side in ("left", "right"))
-        for place, a, b in zip(maybe[first < last].tolist(), first[first < last].tolist(), last[first < last].tolist()):
-            for item, start, end in self.pieces[a:b]:
-                _, pattern, edits = self.items[item]
-                if np.array_equal(found[place:place + end - start], pattern[start:end]):
-                    begin = place - start - edits
-                    areas[item].append((max(0, begin), begin + len(pattern) + 2 * edits))
+        for size in self.sizes:
+            keys = shingles(found, size)
+            maybe = np.flatnonzero(self.seen[keys >> np.uint64(44)])
+            first, last = (np.searchsorted(self.keys, keys[maybe], side=side) for side in ("left", "right"))
+            hit = first < last
+            for place, a, b in zip(maybe[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
+                for item, start, end in self.pieces[a:b]:
+                    _, pattern, edits = self.items[item]
+                    if np.array_equal(found[place:place + end - start], pattern[start:end]):
+                        begin = place - start - edits
+                        areas[item].append((max(0, begin), begin + len(pattern) + 2 * edits))
         out = []
         for item, spans in sorted(areas.items()):
             item_id, pattern, edits = self.items[item]
@@ -146,8 +165,8 @@ def leaked_items(text: Column, benchmark: DataFrame, item_id: str = "item_id", i
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of `docs` whose text holds no benchmark item."""
-    return docs.where(F.size(leaked_items(F.col(f"`{text}`"), benchmark)) == 0)
+    """The rows of `docs` whose text holds no benchmark item of MIN_WORDS words or more."""
+    return docs.where(~F.exists(leaked_items(F.col(f"`{text}`"), benchmark), lambda hit: hit["item_words"] >= MIN_WORDS))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

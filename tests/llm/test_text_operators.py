@@ -185,6 +185,16 @@ def test_leaked_items_are_found_in_accented_capitals(spark):
     assert {r.doc_id: [(h.item_id, h.edited_words) for h in r.hits] for r in hits} == {i: [(i, 0)] for i in range(3)}
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    items = ["水在标准大气压下的沸点是多少摄氏度", "ประเทศไทยมีกี่จังหวัด", "Mount Everest", "Who wrote “Faust”?"]
+    texts = ["问题：水在标准大气压下的沸点是几多摄氏度？答案是一百。", "คำถามประเทศไทยมีกี่จังหวัดครับ", "We saw MOUNT\xa0EVEREST and K2.", "who wrote «Faust», then", "Mount an Everest"]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    hits = df.select("doc_id", decontamination.leaked_items(df.text, benchmark).alias("hits")).collect()
+    assert {r.doc_id: [(h.item_id, h.edited_words) for h in r.hits] for r in hits} == {0: [(0, 2)], 1: [(1, 0)], 2: [(2, 0)], 3: [(3, 0)], 4: []}
+    assert {r.doc_id for r in decontamination.drop_contaminated(df, benchmark).collect()} == {2, 3, 4}
+
+
 def test_languages_of_held_out_texts(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = language.document_languages(spark, base).where("held_out").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
