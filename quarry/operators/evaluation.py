@@ -80,6 +80,25 @@ def classification_metrics(df: DataFrame, group: list[str], label: str = "label"
                                                     for m in ["accuracy", "precision", "recall", "f1"]])))
 
 
+def counted_scores(cells: dict[tuple, int]) -> dict[object, dict[str, float]]:
+    """Support, precision, recall and f1 of each class from counts by (actual, predicted); 0/0 counts as 0."""
+    scores = {}
+    for c in sorted({c for cell in cells for c in cell}):
+        support = sum(n for (actual, _), n in cells.items() if actual == c)
+        predicted = sum(n for (_, guess), n in cells.items() if guess == c)
+        right = cells.get((c, c), 0)
+        scores[c] = {"support": support, "precision": right / max(predicted, 1), "recall": right / max(support, 1),
+                     "f1": 2 * right / max(support + predicted, 1)}
+    return scores
+
+
+def counted_metrics(cells: dict[tuple, int]) -> dict[str, float]:
+    """Accuracy and the support-weighted precision, recall and f1 from counts by (actual, predicted)."""
+    scores, n = counted_scores(cells).values(), max(sum(cells.values()), 1)
+    weighted = {name: sum(c["support"] * c[name] for c in scores) / n for name in ("precision", "recall", "f1")}
+    return {"accuracy": sum(count for (actual, guess), count in cells.items() if actual == guess) / n} | weighted
+
+
 def running_totals(df: DataFrame, group: list[str], order_col: str, values: list[str], descending: bool,
                    inclusive: bool = True, buckets: int = 1024) -> DataFrame:
     """Add `cum_<v>`: the sum of each value column over rows of the group ordered by `order_col`

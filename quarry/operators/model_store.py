@@ -23,9 +23,14 @@ def models_root(spark: SparkSession) -> str:
 
 
 def fingerprint(df: DataFrame, spec: str) -> str:
-    """Identify a training source by its files and the training spec."""
-    files = "\n".join(sorted(df.inputFiles()))
-    return hashlib.sha1(f"{files}\n{spec}".encode()).hexdigest()
+    """Identify a training source by its files' paths, sizes and times of change, and the training spec.
+
+    The files are listed and combined by the executors, so a table of any number of files gives one number.
+    """
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(F.xxhash64(file).alias("file")).distinct()
+    seen = files.agg(F.sum(F.col("file").cast("decimal(38, 0)")), F.count("*")).first()
+    return hashlib.sha1(f"{tuple(map(str, seen))}\n{spec}".encode()).hexdigest()
 
 
 def new_run_path(spark: SparkSession, name: str) -> str:

@@ -46,6 +46,10 @@ class Run:
     def metrics(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/metrics")
 
+    def predictions(self) -> DataFrame:
+        """model, label, pred and score (probability of the last class) of every test row by every classifier."""
+        return self.spark.read.parquet(*[f"{self.path}/predictions/{name}" for name in self.meta["fitted"]])
+
     def prepared(self, df: DataFrame, keep: list[str]) -> DataFrame:
         return M.with_vector(self.prep.transform(df, keep))
 
@@ -72,6 +76,14 @@ def prepare(df: DataFrame, target: str, id_col: str) -> tuple[FE.FeaturePrep, Da
     return prep, out
 
 
+def confusion_cells(predictions: DataFrame) -> dict[str, dict[tuple[int, int], int]]:
+    """By model: number of rows of each (label, predicted class)."""
+    cells: dict[str, dict[tuple[int, int], int]] = {}
+    for row in predictions.groupBy("model", "label", "pred").count().collect():
+        cells.setdefault(row["model"], {})[row["label"], row["pred"]] = row["count"]
+    return cells
+
+
 def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name: str, task: str,
               params: M.TreeParams | None = None) -> Run:
     """Fit the three candidates of `task`, pick the best on test rows, save everything, register it."""
@@ -100,10 +112,11 @@ def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name
         try:
             if task == "classification":
                 model = M.fit_classifier(cand, train, n_classes, n_train, params)
-                pred = M.class_probabilities(model, test).select(
-                    F.lit(cand).alias("model"), "label", F.col("pred").cast("double").alias("pred"))
-                mets = E.classification_metrics(pred, ["model"], "label", "pred").collect()
-                scores = {r["metric"]: r["value"] for r in mets}
+                scored = M.class_probabilities(model, test).select(
+                    F.lit(cand).alias("model"), F.col("label").cast("int").alias("label"), "pred",
+                    F.element_at("proba", -1).alias("score"))
+                scored.write.parquet(f"{path}/predictions/{cand}")
+                scores = E.counted_metrics(confusion_cells(spark.read.parquet(f"{path}/predictions/{cand}"))[cand])
                 primary = scores.get("accuracy")
             else:
                 model = M.fit_regressor(cand, train, params)
@@ -138,6 +151,7 @@ def train_run(spark: SparkSession, df: DataFrame, target: str, id_col: str, name
     prep.save(spark, f"{path}/prep")
     _save_json(spark, {"task": task, "target": target, "id": id_col, "best": best,
                        "n_classes": len(label_values) if label_values else None,
+                       "fitted": [cand for cand, score in fitted if score is not None],
                        "label_values": label_values, "features": prep.features}, f"{path}/meta")
     S.register(spark, name, S.fingerprint(df, spec_of(name, task, params)), path, best or "")
     return Run(spark, path)
@@ -192,6 +206,24 @@ def train_default_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(metrics, "default_model_metrics", spark)
 
 
+def evaluate_default_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion counts, scores per class and ROC AUC of each status classifier on the test rows.
+
+    Everything comes from the test predictions saved by training. The points of the ROC curves are written as a table.
+    """
+    predictions = default_run(spark, base_dir).predictions()
+    write_table(E.roc_curve(predictions, ["model"]), "candidate_roc_points", spark)
+    areas = {row["model"]: row["auc"] for row in E.auc_rank(predictions, ["model"], F.col("label") == 1).collect()}
+    rows = []
+    for name, cells in confusion_cells(predictions).items():
+        scores = E.counted_scores(cells)
+        for label in sorted({actual for actual, _ in cells}):
+            rows.append((name.replace("_", " ").title(), label, scores[label]["support"], cells.get((label, 0), 0), cells.get((label, 1), 0),
+                         scores[label]["precision"], scores[label]["recall"], scores[label]["f1"], areas[name]))
+    return spark.createDataFrame(rows, "model string, label int, support bigint, predicted_0 bigint, predicted_1 bigint, "
+                                       "precision double, recall double, f1 double, roc_auc double")
+
+
 def importances(run: Run) -> DataFrame:
     """Impurity importances of the run's forest (its boosted model if the forest failed)."""
     try:
