@@ -1,4 +1,4 @@
-"""Saved preparations and models, kept in the shared state folder.
+"""Saved preparations, models and results, kept in the shared state folder.
 
 Each training run writes into its own new folder and appends one row to a
 registry table; loading picks the newest run for the same source and spec.
@@ -8,6 +8,7 @@ Nothing is overwritten or deleted.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +55,15 @@ def latest_run(spark: SparkSession, name: str, fp: str):
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+
+
+def saved_result(df: DataFrame, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that `build` makes from a source: made and saved once, and again whenever the source's files change."""
+    spark, source = df.sparkSession, fingerprint(df, name)
+    known = latest_run(spark, name, source)
+    if known is not None:
+        return spark.read.parquet(known["run_path"])
+    path = new_run_path(spark, name)
+    build().write.parquet(path)
+    register(spark, name, source, path, "")
+    return spark.read.parquet(path)

@@ -1,8 +1,10 @@
 """Streaming forms of the change-event operators.
 
-Events arrive in any order within the watermark delay. State is kept per key
-(watcher for ordered operators, watcher and cookie for move pairing) and an
-event is final once the watermark passes it.
+State is kept per key (watcher for ordered operators, watcher and cookie for move
+pairing), and results are emitted once the watermark passes them. Events that arrive
+later than that leave the stream; they, and those that a stopped stream still holds, are
+worked in afterwards by the `corrected_*` functions. These redo only the hours, batches
+and cookies that such an event belongs to, so the whole result is that of the batch operators.
 """
 
 from __future__ import annotations
@@ -61,14 +63,11 @@ def _skip_repeats_state(key, pdfs, state):
         state.setTimeoutTimestamp(max(_ms(keep[0]["ts"]), wm + 1))
     elif last is not None:
         state.update(("[]", json.dumps(last)))
-    cols = ["event_id", "watcher_id", "ts", "event_type", "src_path", "dest_path", "is_directory",
-            "is_synthetic", "kept"]
-    if not out:
-        yield pd.DataFrame({c: [] for c in cols})
-        return
-    df = pd.DataFrame(out)[cols]
-    df["ts"] = pd.to_datetime(df["ts"])
-    yield df
+    if out:
+        df = pd.DataFrame(out)[["event_id", "watcher_id", "ts", "event_type", "src_path", "dest_path", "is_directory",
+                                "is_synthetic", "kept"]]
+        df["ts"] = pd.to_datetime(df["ts"], format="ISO8601")
+        yield df
 
 
 def skip_repeats_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -80,29 +79,30 @@ def skip_repeats_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
         _skip_repeats_state, SKIP_OUT, SKIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def drain_skip_repeats(events: DataFrame, released: DataFrame) -> DataFrame:
-    """Finish a bounded replay: run the batch operator over events the stream still holds,
-    seeded with each watcher's last released event."""
-    seed = (released.groupBy("watcher_id")
-            .agg(F.max_by(F.struct(*released.columns), F.struct("ts", "event_id")).alias("s"))
-            .select("s.*").drop("kept").withColumn("__seed", F.lit(True)))
-    rest = (events.select(*[c for c in seed.columns if c != "__seed"])
-            .join(released.select("event_id"), "event_id", "left_anti").withColumn("__seed", F.lit(False)))
-    done = C.skip_repeats(seed.unionByName(rest))
-    return done.where(~F.col("__seed")).drop("__seed")
+def unseen(events: DataFrame, event_ids: DataFrame) -> DataFrame:
+    """Events that a stream has not emitted: late ones and those it still holds."""
+    return events.join(event_ids.select("event_id"), "event_id", "left_anti")
+
+
+def corrected_repeats(events: DataFrame, released: DataFrame) -> DataFrame:
+    """Events that don't repeat their watcher's previous one, from a stream's output and all events so far.
+
+    Hours of a watcher with unseen events, and the next hour of each, are judged anew; all others are taken as released.
+    """
+    events = events.withColumn("ts", F.col("ts").cast("timestamp")).select(*[c for c in released.columns if c != "kept"])
+    redone = C.mark_repeats(events, changed=unseen(events, released))
+    untouched = released.join(redone.select("event_id"), "event_id", "left_anti")
+    return untouched.unionByName(redone).where("kept").drop("kept")
 
 
 def skip_repeats_job(spark: SparkSession, base_dir: str, sink: str | None = None,
                      checkpoint: str | None = None) -> DataFrame:
-    """Stream fs_events through repeat removal, then drain what is still buffered."""
+    """Stream fs_events through repeat removal, then work in what came late or is still buffered."""
     if sink is None:
-        sink, checkpoint = stream_paths(spark, "skip_repeats")
+        sink, checkpoint = stream_paths(spark, "skip_repeats", base_dir)
     run_to_end(skip_repeats_stream(read_stream(spark, base_dir, "fs_events")), sink, checkpoint)
-    released = read_sink(spark, sink, SKIP_OUT)
-    events = spark.read.parquet(f"{base_dir.rstrip('/')}/fs_events.parquet").withColumn(
-        "ts", F.col("ts").cast("timestamp"))
-    tail = drain_skip_repeats(events, released)
-    kept = released.where("kept").drop("kept").unionByName(tail)
+    events = spark.read.parquet(f"{base_dir.rstrip('/')}/fs_events.parquet")
+    kept = corrected_repeats(events, read_sink(spark, sink, SKIP_OUT))
     return kept.select("event_id", "watcher_id", F.col("ts").cast("timestamp_ntz").alias("ts"), "event_type",
                        "src_path", "dest_path")
 
@@ -125,20 +125,37 @@ def debounce_stream(events: DataFrame, interval_seconds: float = 5.0, delay: str
                     F.transform("ids", lambda s: s["event_id"]).alias("event_ids")))
 
 
+def corrected_batches(events: DataFrame, emitted: DataFrame, interval_seconds: float = 5.0) -> DataFrame:
+    """Quiet-interval batches of all events, from a stream's output and all events so far.
+
+    An unseen event can extend a batch, join two, or be in none. Unseen events and the emitted batches within an interval of
+    one of them are taken apart and batched anew with the batches that these then reach; all others are taken as emitted.
+    """
+    rest = unseen(events, emitted.select(F.explode("event_ids").alias("event_id"))).select("watcher_id", "event_id", "ts")
+    emitted = emitted.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("batch_start", "batch_end")})
+    reach = F.expr(f"INTERVAL '{interval_seconds}' SECOND")
+    # Both sides are cut into hours, so that a busy watcher's batches aren't compared with all its unseen events.
+    hours = F.explode(F.sequence(F.date_trunc("hour", F.col("batch_start") - reach), F.date_trunc("hour", F.col("batch_end") + reach),
+                                 F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    near = emitted.select("watcher_id", "batch_start", "batch_end", hours).join(
+        rest.select("watcher_id", F.date_trunc("hour", "ts").alias("hour"), "ts"), ["watcher_id", "hour"])
+    near = near.where((F.col("ts") >= F.col("batch_start") - reach) & (F.col("ts") <= F.col("batch_end") + reach))
+    touched = near.select("watcher_id", "batch_start").distinct()
+    # Emitted batches lie more than an interval apart, so only unseen events can join them, and each of the joined ones is near one.
+    opened = emitted.join(touched, ["watcher_id", "batch_start"], "left_semi").select(F.explode("event_ids").alias("event_id"))
+    again = events.join(opened, "event_id", "left_semi").select("watcher_id", "event_id", "ts").unionByName(rest)
+    untouched = emitted.join(touched, ["watcher_id", "batch_start"], "left_anti")
+    return untouched.unionByName(C.debounce_sessions(again, interval_seconds).select(*emitted.columns))
+
+
 def debounce_job(spark: SparkSession, base_dir: str, interval_seconds: float = 5.0, sink: str | None = None,
                  checkpoint: str | None = None) -> DataFrame:
-    """Stream fs_events into quiet-interval batches, then batch the events still held."""
+    """Stream fs_events into quiet-interval batches, then work in what came late or is still held."""
     if sink is None:
-        sink, checkpoint = stream_paths(spark, "debounce_sessions")
+        sink, checkpoint = stream_paths(spark, "debounce_sessions", base_dir, str(interval_seconds))
     run_to_end(debounce_stream(read_stream(spark, base_dir, "fs_events"), interval_seconds), sink, checkpoint)
-    done = read_sink(spark, sink, SESSION_OUT)
     events = spark.read.parquet(f"{base_dir.rstrip('/')}/fs_events.parquet")
-    emitted = done.select(F.explode("event_ids").alias("event_id"))
-    rest = events.join(emitted, "event_id", "left_anti")
-    tail = C.debounce_sessions(rest, interval_seconds)
-    out = done.select("watcher_id", F.col("batch_start").cast("timestamp_ntz").alias("batch_start"),
-                      F.col("batch_end").cast("timestamp_ntz").alias("batch_end"), "n_events", "event_ids")
-    return out.unionByName(tail.select("watcher_id", "batch_start", "batch_end", "n_events", "event_ids"))
+    return corrected_batches(events, read_sink(spark, sink, SESSION_OUT), interval_seconds)
 
 
 PAIR_OUT = ("watcher_id long, cookie long, event_type string, src_path string, dest_path string, "
@@ -161,12 +178,11 @@ def _pair_state(key, pdfs, state, max_gap_seconds: float = 0.5):
     if wm > 0 and wm >= due:
         state.remove()
         pdf = pd.DataFrame(pending)
-        pdf["ts"] = pd.to_datetime(pdf["ts"])
+        pdf["ts"] = pd.to_datetime(pdf["ts"], format="ISO8601")
         yield pair_group(pdf, max_gap_seconds)[cols]
         return
     state.update((json.dumps(pending, default=str),))
     state.setTimeoutTimestamp(max(due, wm + 1))
-    yield pd.DataFrame({c: [] for c in cols})
 
 
 def pair_moves_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -177,16 +193,23 @@ def pair_moves_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     return paired.unionByName(C.unpairable(halves))
 
 
+def corrected_pairs(events: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Moves of all events, from a stream's output and all events so far. Cookies with unseen halves are paired anew."""
+    key = ["watcher_id", "cookie"]
+    used = emitted.select(F.explode(F.array("from_id", "to_id")).alias("event_id")).where("event_id is not null")
+    halves = events.where(F.col("event_type").isin("moved_from", "moved_to"))
+    rest = unseen(halves, used)
+    touched = rest.where("cookie is not null").select(*key).distinct()
+    again = halves.join(touched, key, "left_semi").unionByName(rest.where("cookie is null").select(*halves.columns))
+    untouched = emitted.join(touched, key, "left_anti").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    return untouched.unionByName(C.pair_moves(again))
+
+
 def pair_moves_job(spark: SparkSession, base_dir: str, sink: str | None = None,
                    checkpoint: str | None = None) -> DataFrame:
-    """Stream move halves into pairs, then pair the halves still held."""
+    """Stream move halves into pairs, then work in what came late or is still held."""
     if sink is None:
-        sink, checkpoint = stream_paths(spark, "pair_moves")
+        sink, checkpoint = stream_paths(spark, "pair_moves", base_dir)
     run_to_end(pair_moves_stream(read_stream(spark, base_dir, "fs_events")), sink, checkpoint)
-    done = read_sink(spark, sink, PAIR_OUT)
     events = spark.read.parquet(f"{base_dir.rstrip('/')}/fs_events.parquet")
-    used = done.select(F.explode(F.array("from_id", "to_id")).alias("event_id")).where("event_id IS NOT NULL")
-    rest = events.join(used, "event_id", "left_anti")
-    tail = C.pair_moves(rest)
-    out = done.withColumn("ts", F.col("ts").cast("timestamp_ntz")).unionByName(tail)
-    return out.select("watcher_id", "cookie", "event_type", "src_path", "dest_path", "is_directory", "ts")
+    return corrected_pairs(events, read_sink(spark, sink, PAIR_OUT)).drop("from_id", "to_id")

@@ -24,7 +24,7 @@ def score_stream(spark: SparkSession, base_dir: str, sink: str, checkpoint: str,
 
 
 def score_application_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score loan_applications as a stream into a fresh sink and return what it committed."""
-    sink, checkpoint = stream_paths(spark, "score_application_stream")
+    """Score loan_applications as a stream and return all scores so far. A new model starts a stream of its own."""
+    sink, checkpoint = stream_paths(spark, "score_application_stream", base_dir, default_run(spark, base_dir).path)
     score_stream(spark, base_dir, sink, checkpoint)
     return read_sink(spark, sink, SCORE_OUT)

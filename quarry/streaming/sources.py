@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import new_run_id, state_dir
+from quarry.session import state_dir
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,9 +24,12 @@ def with_event_time(df: DataFrame, col: str = "ts", out: str = "et") -> DataFram
     return df.withColumn(out, F.col(col).cast("timestamp"))
 
 
-def stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh (sink, checkpoint) pair in the shared state folder."""
-    base = f"{state_dir(spark)}/streams/{name}/run={new_run_id()}"
+def stream_paths(spark: SparkSession, name: str, *source: str) -> tuple[str, str]:
+    """The (sink, checkpoint) pair of a job over a source, in the shared state folder.
+
+    A job that is called again with the same source goes on where it stopped.
+    """
+    base = f"{state_dir(spark)}/streams/{name}/{hashlib.sha1(chr(0).join(source).encode()).hexdigest()[:16]}"
     return f"{base}/sink", f"{base}/checkpoint"
 
 
