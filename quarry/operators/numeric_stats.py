@@ -1,9 +1,10 @@
 """Per-column numeric statistics computed in a fixed number of passes.
 
 Pass 1 aggregates the long form (column_name, v) once: counts, moments,
-extremes and a quantile sketch per column. Pass 2 builds the frequency table
-(column_name, v, count), keeps it for the pass, and derives distinct counts,
-modes, exact quartiles, whiskers and outlier counts from it. Only per-column
+extremes and a quantile sketch per column. If distinct counts and modes are
+wanted, pass 2 builds the frequency table (column_name, v, count) and derives
+them, exact quartiles, whiskers and outlier counts from it. Otherwise quartiles
+and outliers come from the rows, without a shuffle of all values. Only per-column
 results (bounded by the number of columns) come back to the driver; every
 pass over rows runs on the executors.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import sample_kurtosis, sample_skewness, sample_std
-from quarry.operators.quantiles import DEFAULT_ACCURACY, frequency_table, quantiles_from_brackets
+from quarry.operators.quantiles import DEFAULT_ACCURACY, frequency_table, quantiles_from_brackets, selected_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 MOMENT_FIELDS = ["n", "mean", "std", "min", "max", "n_zeros", "n_negatives", "skew", "kurtosis"]
@@ -69,40 +70,47 @@ def _numeric_stats(df, names, probs, with_modes, with_fences, accuracy, out):
     mom = moments_pass(long_df, probs, accuracy)
     for name, r in mom.items():
         out[name].update({k: r[k] for k in MOMENT_FIELDS})
-    freq = frequency_table(long_df, ["column_name"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if with_modes:
+    if with_modes:
+        freq = frequency_table(long_df, ["column_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             for r in (freq.groupBy("column_name")
                       .agg(F.count(F.lit(1)).alias("nd"),
                            F.min_by("v", F.struct((-F.col("cnt")).alias("c"), F.col("v").alias("x"))).alias("mode"))
                       .collect()):
                 out[r["column_name"]].update({"n_distinct": r["nd"], "mode": r["mode"]})
-        if probs:
-            k = len(probs)
-            rows = [(name, r["n"], r["br"][:k], r["br"][k:]) for name, r in mom.items() if r["n"]]
-            if rows:
-                brackets = spark.createDataFrame(rows, "column_name string, n bigint, __lo array<double>, "
-                                                       "__hi array<double>")
-                for r in quantiles_from_brackets(freq, brackets, ["column_name"], probs, few_keys=True).collect():
-                    out[r["column_name"]][f"q{r['p']}"] = r["quantile"]
-        if with_fences and 0.25 in probs and 0.75 in probs:
-            bounds = []
-            for name, s in out.items():
-                q1, q3 = s.get("q0.25"), s.get("q0.75")
-                if q1 is not None and q3 is not None:
-                    s["lower_bound"] = q1 - 1.5 * (q3 - q1)
-                    s["upper_bound"] = q3 + 1.5 * (q3 - q1)
-                    bounds.append((name, s["lower_bound"], s["upper_bound"]))
-            if bounds:
-                b = spark.createDataFrame(bounds, "column_name string, lo double, hi double")
-                outside = (F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))
-                for r in (freq.join(F.broadcast(b), "column_name").groupBy("column_name")
-                          .agg(F.sum(F.when(outside, F.col("cnt")).otherwise(0)).alias("n_out"),
-                               F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("wl"),
-                               F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("wh"))
-                          .collect()):
-                    out[r["column_name"]].update({"n_outliers": r["n_out"], "whisker_low": r["wl"],
-                                                  "whisker_high": r["wh"]})
-    finally:
-        freq.unpersist()
+            _add_quantiles(spark, freq, mom, probs, with_fences, out)
+        finally:
+            freq.unpersist()
+    else:
+        _add_quantiles(spark, long_df, mom, probs, with_fences, out)
     return out
+
+
+def _add_quantiles(spark, values, mom, probs, with_fences, out):
+    """Add quantiles, fences, whiskers and outliers from a frequency table, or from the rows if there is none."""
+    counted = "cnt" in values.columns
+    k = len(probs or [])
+    rows = [(name, r["n"], r["br"][:k], r["br"][k:]) for name, r in mom.items() if k and r["n"]]
+    if rows:
+        brackets = spark.createDataFrame(rows, "column_name string, n bigint, __lo array<double>, __hi array<double>")
+        found = (quantiles_from_brackets(values, brackets, ["column_name"], probs, few_keys=True) if counted
+                 else selected_quantiles(values, brackets, ["column_name"], probs))
+        for r in found.collect():
+            out[r["column_name"]][f"q{r['p']}"] = r["quantile"]
+    bounds = []
+    for name, s in out.items():
+        q1, q3 = s.get("q0.25"), s.get("q0.75")
+        if with_fences and q1 is not None and q3 is not None:
+            s["lower_bound"] = q1 - 1.5 * (q3 - q1)
+            s["upper_bound"] = q3 + 1.5 * (q3 - q1)
+            bounds.append((name, s["lower_bound"], s["upper_bound"]))
+    if bounds:
+        b = spark.createDataFrame(bounds, "column_name string, lo double, hi double")
+        outside = (F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))
+        n = F.col("cnt") if counted else F.lit(1)
+        for r in (values.join(F.broadcast(b), "column_name").groupBy("column_name")
+                  .agg(F.sum(F.when(outside, n).otherwise(0)).alias("n_out"),
+                       F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("wl"),
+                       F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("wh"))
+                  .collect()):
+            out[r["column_name"]].update({"n_outliers": r["n_out"], "whisker_low": r["wl"], "whisker_high": r["wh"]})

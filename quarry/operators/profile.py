@@ -9,19 +9,26 @@ counts, modes, exact quartiles, top values and outlier counts.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DateType, DecimalType,
                                DoubleType, FloatType, IntegerType, LongType, MapType, ShortType,
                                ByteType, StringType, StructType, TimestampNTZType, TimestampType)
 
-from quarry.functions.stats import pearson, q, sample_kurtosis, sample_skewness, sample_std
+from quarry.functions.stats import q, sample_kurtosis, sample_skewness, sample_std
 from quarry.operators.quantiles import bracket_exprs, frequency_table
 from quarry.operators.schema import int_float_columns, role_of, string_columns
+from quarry.session import ship_with_tasks
 
 QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_NAMES = ["q25", "median", "q75"]
 
+#: A smaller part of a column's sum of squares is a rounding error and no variance.
+ROUNDING = 1e-12
 PROFILE_SCHEMA = (
     "column_name string, ordinal int, dtype string, role string, n_missing bigint, "
     "pct_missing double, n_distinct bigint, mean double, std double, min double, q25 double, "
@@ -265,31 +272,49 @@ def correlation_pairs(names: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
 
 
+def _joint_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the rows that have both columns of each pair: rows, x, y, x * x, y * y and x * y."""
+    known = ~np.isnan(values)
+    x, present = np.where(known, values, 0.0), known.astype(float)
+    sums, squares = x.T @ present, (x * x).T @ present
+    return np.stack([present.T @ present, sums, sums.T, squares, squares.T, x.T @ x])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r for every pair col1 before col2, over rows where both are present.
 
-    Each row is expanded into one (pair, x, y) row per pair that has both values,
-    and the regression aggregates run grouped by pair: the aggregate list stays
-    four long however wide the table is, and each partition sends one small
-    buffer per pair to the final aggregation.
+    Each task adds up matrix products of its rows, with every column taken from its mean, and sends one row per pair, so
+    neither rows nor shuffle grow with the number of pairs times that of rows. r is null where a column doesn't vary.
     """
     names = columns if columns is not None else int_float_columns(df)
     pairs = correlation_pairs(names)
     schema = "col1 string, col2 string, n_pairs bigint, r double"
     if not pairs:
         return df.sparkSession.createDataFrame([], schema)
-    cols = [F.struct(q(names[i]).cast("double").alias("x"), q(names[j]).cast("double").alias("y")).alias(f"p{k}")
-            for k, (i, j) in enumerate(pairs)]
-    long_df = (df.select(*cols).unpivot([], [f"p{k}" for k in range(len(pairs))], "pair", "xy")
-               .where(F.col("xy.x").isNotNull() & F.col("xy.y").isNotNull()))
-    x, y = F.col("xy.x"), F.col("xy.y")
-    stats = long_df.groupBy("pair").agg(F.count(F.lit(1)).alias("n_pairs"), pearson(x, y).alias("r"))
-    meta = df.sparkSession.createDataFrame(
-        [(f"p{k}", names[i], names[j], i, j) for k, (i, j) in enumerate(pairs)],
-        "pair string, col1 string, col2 string, i1 int, i2 int")
-    return (meta.join(stats, "pair", "left")
-            .select("col1", "col2", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "r", "i1", "i2")
-            .orderBy("i1", "i2").drop("i1", "i2"))
+    numbers = df.select(*[q(name).cast("double").alias(f"c{i}") for i, name in enumerate(names)])
+    means = numbers.agg(*[F.avg(name).alias(name) for name in numbers.columns]).first()
+    centred = numbers.select(*[(F.col(name) - F.lit(means[name] or 0.0)).alias(name) for name in numbers.columns])
+    first, second = np.array(pairs).T
+
+    def add(batches):
+        total = None
+        for batch in batches:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+            total = _joint_sums(values) if total is None else total + _joint_sums(values)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(first))), *[pa.array(part[first, second]) for part in total]],
+                                             ["pair", "n", "x", "y", "xx", "yy", "xy"])
+
+    ship_with_tasks(sys.modules[__name__])
+    parts = centred.mapInArrow(add, "pair long, n double, x double, y double, xx double, yy double, xy double")
+    sums = parts.groupBy("pair").agg(*[F.sum(name).alias(name) for name in ("n", "x", "y", "xx", "yy", "xy")])
+    vx, vy = (F.col(f"{c}{c}") - F.try_divide(F.col(c) * F.col(c), F.col("n")) for c in "xy")
+    varies = (vx > ROUNDING * F.col("xx")) & (vy > ROUNDING * F.col("yy"))
+    r = F.when(varies, (F.col("xy") - F.try_divide(F.col("x") * F.col("y"), F.col("n"))) / F.sqrt(vx * vy))
+    meta = df.sparkSession.createDataFrame([(k, names[i], names[j]) for k, (i, j) in enumerate(pairs)], "pair long, col1 string, col2 string")
+    return (meta.join(sums, "pair", "left")
+            .select("pair", "col1", "col2", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs"), r.alias("r"))
+            .orderBy("pair").drop("pair"))
 
 
 def high_correlations(df: DataFrame, threshold: float = 0.5, strong: float = 0.8,
@@ -370,6 +395,33 @@ def box_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
                                                  "whisker_low double, whisker_high double, n_beyond bigint")
 
 
+def outlier_summary(df: DataFrame) -> DataFrame:
+    """Numeric columns with values outside the IQR fences, most of them first, with the share of all rows."""
+    from quarry.operators.numeric_stats import numeric_stats
+    names, n = int_float_columns(df), df.count()
+    stats = numeric_stats(df, names, with_modes=False, with_fences=True)
+    found = sorted((-stats[name]["n_outliers"], i, name) for i, name in enumerate(names) if stats[name].get("n_outliers"))
+    rows = [(rank, name, stats[name]["lower_bound"], stats[name]["upper_bound"], -less, 100.0 * -less / n)
+            for rank, (less, _, name) in enumerate(found, 1)]
+    return df.sparkSession.createDataFrame(rows, "rank int, column_name string, lower_bound double, upper_bound double, "
+                                                 "n_outliers bigint, pct_outliers double")
+
+
+def numeric_modes(df: DataFrame) -> DataFrame:
+    """Most frequent value of each numeric column, the smallest on ties; null for columns without values."""
+    names = int_float_columns(df)
+    counted = frequency_table(_long(df, names, "double"), ["column_name"])
+    modes = counted.groupBy("column_name").agg(F.min_by("v", F.struct((-F.col("cnt")).alias("less"), "v")).alias("mode"))
+    return spark_order(df, names).join(modes, "column_name", "left").select("column_name", "mode")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Number of different non-null values of every column."""
+    counted = _long_keys(df, df.columns).distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+    return spark_order(df, df.columns).join(counted, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
+
+
 def shape_label(skew):
     return (F.when(skew.isNull(), F.lit(None).cast("string"))
             .when(F.abs(skew) > 2, "high").when(F.abs(skew) > 1, "moderate").otherwise("near normal"))

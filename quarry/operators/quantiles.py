@@ -11,11 +11,17 @@ which does not hold for a column with billions of distinct values. Here:
    are ranked with a window partitioned by (keys, p), so no task ever sees a
    whole column.
 
+With few keys, the brackets are sent to the rows before step 1, so that only values
+inside them are shuffled at all.
+
 The result equals DuckDB's `quantile_cont` and Spark's `percentile`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +45,21 @@ def bracket_exprs(value: F.Column, probs: list[float], accuracy: int = DEFAULT_A
             F.percentile_approx(value, hi, accuracy).alias("__hi"))
 
 
+def bracket_targets(brackets: DataFrame, keys: list[str], probs: list[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row per key and probability: its place `pi` in `probs`, its rank and the bounds of its bracket."""
+    small = F.col("n") < SMALL_FACTOR * accuracy
+    targets = (brackets.where(F.col("n") > 0)
+               .select(*keys, "n", F.posexplode(F.arrays_zip("__lo", "__hi")).alias("pi", "b"))
+               .select(*keys, "n", "pi",
+                       F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("pi") + 1).alias("p"),
+                       F.when(small, F.lit(float("-inf"))).otherwise(F.col("b.__lo")).alias("lo"),
+                       F.when(small, F.lit(float("inf"))).otherwise(F.col("b.__hi")).alias("hi")))
+    return (targets
+               .withColumn("pos", F.col("p") * (F.col("n") - 1))
+               .withColumn("i_lo", F.floor("pos"))
+               .withColumn("i_hi", F.ceil("pos")))
+
+
 def quantiles_from_brackets(freq: DataFrame, brackets: DataFrame, keys: list[str],
                             probs: list[float], few_keys: bool = True,
                             accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -59,22 +80,17 @@ def quantiles_from_brackets(freq: DataFrame, brackets: DataFrame, keys: list[str
         brackets = brackets.withColumn("__k", F.lit(0))
         out = quantiles_from_brackets(freq, brackets, ["__k"], probs, True, accuracy)
         return out.drop("__k")
-    small = F.col("n") < SMALL_FACTOR * accuracy
-    targets = (brackets.where(F.col("n") > 0)
-               .select(*keys, "n", F.posexplode(F.arrays_zip("__lo", "__hi")).alias("pi", "b"))
-               .select(*keys, "n", "pi",
-                       F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("pi") + 1).alias("p"),
-                       F.when(small, F.lit(float("-inf"))).otherwise(F.col("b.__lo")).alias("lo"),
-                       F.when(small, F.lit(float("inf"))).otherwise(F.col("b.__hi")).alias("hi")))
-    targets = (targets
-               .withColumn("pos", F.col("p") * (F.col("n") - 1))
-               .withColumn("i_lo", F.floor("pos"))
-               .withColumn("i_hi", F.ceil("pos")))
+    targets = bracket_targets(brackets, keys, probs, accuracy)
     if few_keys:
         targets = F.broadcast(targets)
     joined = freq.join(targets, keys)
     below = (joined.groupBy(*keys, "pi")
              .agg(F.sum(F.when(F.col("v") < F.col("lo"), F.col("cnt")).otherwise(0)).alias("below")))
+    return ranked_quantiles(joined, below, keys)
+
+
+def ranked_quantiles(joined: DataFrame, below: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, p, quantile) from counted values beside their targets and the number of values below each bracket."""
     w = Window.partitionBy(*keys, "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
               .withColumn("cum", F.sum("cnt").over(w))
@@ -91,13 +107,35 @@ def quantiles_from_brackets(freq: DataFrame, brackets: DataFrame, keys: list[str
                          .alias("quantile"))
 
 
+def selected_quantiles(vals: DataFrame, brackets: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Exact quantiles straight from the rows (keys, v), for a bounded number of keys and ascending `probs`.
+
+    The brackets go to the rows. A value inside one is counted by itself; of all others only the number between two
+    brackets is kept, so the shuffle carries about 8 / accuracy of the values for each quantile, however many there are.
+    """
+    targets = bracket_targets(brackets, keys, probs).withColumn("lo_of", F.struct("pi", "lo", "hi"))
+    by_key = targets.groupBy(*keys).agg(F.sort_array(F.collect_list("lo_of")).alias("spans"))
+    beside = vals.where("v is not null").join(F.broadcast(by_key), keys)
+    spans = [F.col("spans")[i] for i in range(len(probs))]
+    inside = reduce(or_, [(F.col("v") >= span["lo"]) & (F.col("v") <= span["hi"]) for span in spans])
+    passed = reduce(add, [(F.col("v") >= span["lo"]).cast("int") for span in spans])
+    counted = (beside.select(*keys, F.when(inside, F.col("v")).alias("v"), F.when(~inside, passed).alias("passed"))
+               .groupBy(*keys, "v", "passed").agg(F.count("*").alias("cnt")))
+    joined = counted.join(F.broadcast(targets), keys)
+    # Brackets are in the order of their quantiles, so a value outside is below one if it has passed no more than those before.
+    under = F.coalesce(F.col("v") < F.col("lo"), F.col("passed") <= F.col("pi"))
+    below = joined.groupBy(*keys, "pi").agg(F.sum(F.when(under, F.col("cnt")).otherwise(0)).alias("below"))
+    return ranked_quantiles(joined.where("v is not null"), below, keys)
+
+
 def exact_quantiles(long_df: DataFrame, keys: list[str], probs: list[float], value_col: str = "v",
                     accuracy: int = DEFAULT_ACCURACY, few_keys: bool = False) -> DataFrame:
     """Exact quantiles of `value_col` per key group: (keys, p, quantile)."""
     vals = long_df.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).cast("double").alias("v"))
-    freq = frequency_table(vals, keys)
     brackets = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *bracket_exprs(F.col("v"), probs, accuracy))
-    return quantiles_from_brackets(freq, brackets, keys, probs, few_keys)
+    if few_keys and keys:
+        return selected_quantiles(vals, brackets, keys, probs)
+    return quantiles_from_brackets(frequency_table(vals, keys), brackets, keys, probs, few_keys)
 
 
 def wide_quantiles(long_df: DataFrame, keys: list[str], probs: list[float], names: list[str],

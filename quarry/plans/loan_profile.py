@@ -289,10 +289,6 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.approx_distinct_counts(loans(spark, base_dir))
 
 
-def _profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.column_profile(loans(spark, base_dir))
-
-
 NUMERIC_SUMMARY_SQL = f"""WITH p AS ({PROFILE_LOAN_APPLICATIONS_SQL})
 SELECT column_name, mean, std, min, max, n_zeros, n_negatives FROM p WHERE role = 'numeric'"""
 QUARTILES_SQL = f"""WITH p AS ({PROFILE_LOAN_APPLICATIONS_SQL})
@@ -311,40 +307,33 @@ FROM p WHERE n_outliers > 0"""
 
 def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, sample std, min, max, zeros and negatives of each numeric loan column."""
-    return _profile_view(spark, base_dir).where("role = 'numeric'").select(
+    return P.numeric_moments(loans(spark, base_dir), LOAN_NUMERIC, with_brackets=False).select(
         "column_name", "mean", "std", "min", "max", "n_zeros", "n_negatives")
 
 
 def quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quartiles (linear interpolation) of each numeric loan column."""
-    return _profile_view(spark, base_dir).where("role = 'numeric'").select("column_name", "q25", "median", "q75")
+    return P.describe(loans(spark, base_dir)).select("column_name", "q25", "median", "q75")
 
 
 def skew_kurtosis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis of each numeric loan column."""
-    return _profile_view(spark, base_dir).where("role = 'numeric'").select("column_name", "skew", "kurtosis")
+    return P.numeric_moments(loans(spark, base_dir), LOAN_NUMERIC, with_brackets=False).select("column_name", "skew", "kurtosis")
 
 
 def numeric_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most frequent value (smallest on ties) of each numeric loan column."""
-    return _profile_view(spark, base_dir).where("role = 'numeric'").select("column_name", "mode")
+    return P.numeric_modes(loans(spark, base_dir))
 
 
 def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct non-null values of every loan column."""
-    return _profile_view(spark, base_dir).select("column_name", "n_distinct")
+    return P.distinct_counts(loans(spark, base_dir))
 
 
 def outlier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric loan columns with values outside the 1.5·IQR fences, most outliers first."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    df = loans(spark, base_dir)
-    n = df.count()
-    prof = P.column_profile(df).where("n_outliers > 0")
-    return prof.select(F.row_number().over(Window.orderBy(F.desc("n_outliers"), "ordinal")).cast("int").alias("rank"),
-                       "column_name", "lower_bound", "upper_bound", "n_outliers",
-                       (100.0 * F.col("n_outliers") / F.lit(n)).alias("pct_outliers"))
+    return P.outlier_summary(loans(spark, base_dir))
 
 
 EVENT_COLUMNS = [("event_id", "bigint"), ("ts", "timestamp_ntz"), ("user_id", "bigint"), ("event_type", "string"),

@@ -3,6 +3,8 @@ imputation, NaN, constants, empty inputs and awkward column names."""
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +122,22 @@ def test_histogram_counts_sum_to_non_null(spark):
     h = P.histogram(df, "x", 10).collect()
     assert len(h) == 10 and sum(r["count"] for r in h) == 1000
     assert h[-1]["upper"] == 16.0
+
+
+def test_only_values_near_a_quantile_are_counted_one_by_one(spark):
+    """Quartiles of many values equal numpy's, and the shuffle carries few of the values."""
+    rng = np.random.default_rng(1)
+    values = np.concatenate([rng.normal(size=70_000), np.repeat([0.5, -0.25], 9_000)])
+    df = spark.createDataFrame(pd.DataFrame({"k": "a", "v": values})).unionByName(spark.sql("select 'b' as k, double(id % 7) as v from range(50)"))
+    got = {(r["k"], r["p"]): r["quantile"] for r in exact_quantiles(df, ["k"], [0.25, 0.5, 0.75], few_keys=True).collect()}
+    for p in (0.25, 0.5, 0.75):
+        assert got["a", p] == pytest.approx(np.quantile(values, p), abs=1e-12)
+        assert got["b", p] == np.quantile(np.arange(50) % 7, p)
+
+
+def test_correlations_leave_out_nulls_by_pair_and_columns_that_do_not_vary(spark):
+    rows = [(1.0, 2.0, 0.1, None), (2.0, None, 0.1, None), (3.0, 5.0, 0.1, None), (4.0, 7.0, 0.1, 1.0), (None, 1.0, 0.1, 2.0)]
+    got = {(r["col1"], r["col2"]): (r["n_pairs"], r["r"]) for r in P.correlation_matrix(
+        spark.createDataFrame(rows, "a double, b double, c double, d double")).collect()}
+    assert got["a", "b"] == (3, pytest.approx(np.corrcoef([1, 3, 4], [2, 5, 7])[0, 1])) and got["b", "d"] == (2, pytest.approx(-1.0))
+    assert got["a", "c"] == (4, None) and got["a", "d"] == (1, None)
