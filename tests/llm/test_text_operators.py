@@ -63,6 +63,28 @@ def test_encoding_equals_the_library_and_decodes(docs):
         assert (row.ids_sha256, row.decoded_sha256) == (sha(",".join(map(str, ids)).encode()), sha((row.text or "").encode()))
 
 
+def test_ordinary_words_are_encoded_by_joining_halves(monkeypatch):
+    path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(path))
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=codec.ranks, special_tokens={})
+    joined, join = [], byte_bpe.Codec.join
+    monkeypatch.setattr(byte_bpe.Codec, "join", lambda self, left, right: joined.append(1) or join(self, left, right))
+    rng = random.Random(4)
+    parts = ["tion", "heit", "é", "ou", "th", "ing", "ß", "a", "re", "x", "漢字", "qu"]
+    words = [" " * rng.randint(0, 1) + "".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(3000)] + ["ab" * 3000, "z" * 5001]
+    for word in words:
+        assert codec.encode(word.encode()) == library.encode_ordinary(word), word
+    assert len(joined) > 3000
+
+
+def test_other_columns_of_encoded_texts_are_kept(spark):
+    path = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
+    df = spark.createDataFrame([("a b", 1, "x", 7)], "text string, _encoded int, row string, n_tokens int")
+    row = byte_bpe.encode_texts(df, path).collect()[0]
+    assert (row._encoded, row.row, row.n_tokens, row.text) == (1, "x", 2, "a b")
+    assert not byte_bpe.encode_texts(df.where("false"), path, keep_ids=True).collect()
+
+
 def test_groups_equal_brute_force(docs, rows):
     sets = {}
     for i, text, _ in rows:
