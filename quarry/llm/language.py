@@ -11,12 +11,12 @@ language in alphabetical order.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ UNKNOWN = "und"
 REMEMBERED_WORDS = 400_000
 #: Bits for one language's phrase count in a text.
 COUNT_BITS = 48
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:

@@ -222,7 +222,7 @@ def test_languages_of_held_out_texts(spark):
     found = language.document_languages(spark, base).where("held_out").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
     known = found.where("lang is not null and lang_pred != 'und'")
     assert known.where("lang = lang_pred").count() >= 0.95 * known.count() > 0
-    odd = spark.createDataFrame([("123", "en"), (None, "en"), ("", None)], "text string, lang string")
+    odd = spark.createDataFrame([("123", "en"), (None, "en"), ("", None), ("½ ²", "en")], "text string, lang string")
     assert {tuple(r.x) for r in odd.select(language.language_of(odd.text, [("en", " the of ")], spark).alias("x")).collect()} == {("und", 0.0)}
 
 
