@@ -20,19 +20,16 @@ def vote_patterns(rows: DataFrame, votes: dict[str, Column]) -> list[tuple[tuple
 
 
 def fit_reliabilities(patterns: list[tuple[tuple[int | None, ...], int]], n: int, prior: float,
-                      rates: tuple[float, float], belief: float = 0.02,
-                      slips: float = 0.5, rounds: int = 60) -> tuple[float, list[dict[int | None, float]]]:
+                      rates: tuple[float, float], belief: float = 0.02, rounds: int = 60) -> tuple[float, list[dict[int | None, float]]]:
     """Estimate how often each labeler votes 1 on rows of either class, and the log-odds that its votes carry.
 
     `prior` is the expected share of class 1, `rates` are the expected shares of votes of 1 in class 0 and class 1.
     These expectations count as much as a `belief` part of the rows, so they weigh alike in small and large tables. A
     vote for a class never counts against that class. Rows on which all votes agree are taken to be of that class, which
-    keeps the two classes in place. `slips` bounds the share of class 1 that a labeler votes 0 on: where labelers object
-    to different rows, votes alone can't tell objections that are right from mistakes. Returns the prior log-odds of class 1 and, for each of the `n`
-    labelers, the log-odds of a vote of 1, of 0 and of none (0).
+    keeps the two classes in place. Returns the prior log-odds of class 1 and, for each of the `n` labelers, the log-odds of
+    a vote of 1, of 0 and of none (0).
     """
     def log_odds(classes, one):
-        one = [(p0, max(p1, 1 - slips)) for p0, p1 in one]
         weights = [{1: max(0.0, math.log(p1 / p0)), 0: min(0.0, math.log((1 - p1) / (1 - p0))), None: 0.0} for p0, p1 in one]
         return math.log(classes[1] / classes[0]), weights
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm import (byte_bpe, decontamination, html_text, jaccard_join, language, private_data, quality,
                         repeated_passages, token_counts, warc)
+from quarry.llm.weak_labels import fit_reliabilities, posterior
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -147,8 +148,8 @@ def test_quality_measures_equal_brute_force(docs, rows):
         windows = Counter(tuple(words[j:j + 5]) for j in range(len(words) - 4))
         repeated = {j + k for j in range(len(words) - 4) if windows[tuple(words[j:j + 5])] > 1 for k in range(5)}
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
-        assert (got[i].n_words, got[i].word_chars, got[i].n_dup_lines, got[i].n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (got[i].n_words, got[i].word_chars, got[i].n_symbols, got[i].n_dup_lines, got[i].n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated))
         assert got[i].base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
@@ -171,6 +172,29 @@ def test_quality_rules_drop_words_repeated_in_a_row(spark):
     assert {r.doc_id for r in quality.keep_good_texts(df).collect()} == set(range(95))
 
 
+def test_reliable_rules_outweigh_an_unreliable_objection():
+    """The last of four rules objects at random; the others agree with each other on which texts are junk."""
+    rng = random.Random(8)
+    votes = Counter()
+    for _ in range(4000):
+        good = rng.random() < 0.8
+        votes[tuple(int(good == (rng.random() < 0.95)) for _ in range(3)) + (int(rng.random() < 0.7),)] += 1
+    model = fit_reliabilities(list(votes.items()), 4, prior=0.8, rates=(0.6, 0.98))
+    assert posterior(*model, (1, 1, 1, 0)) > 0.9 and posterior(*model, (1, None, 1, 0)) > 0.5
+    assert posterior(*model, (0, 0, 0, 1)) < 0.1 and posterior(*model, (0, 0, None, 1)) < 0.5
+
+
+def test_quality_verdicts_weigh_objections(spark):
+    """Prose without any known function word is kept: one rule objects to it, but the others approve."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("aeinrst") for _ in range(rng.randint(3, 8)))
+    prose = [" ".join(rng.choice(("the", "of", *(word() for _ in range(6)))) for _ in range(60)) for _ in range(300)]
+    foreign = [" ".join(word() for _ in range(60)) for _ in range(15)]
+    junk = [" ".join(word() + "%%%" for _ in range(60)) for _ in range(30)]  # deliberately corrupted texts
+    df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(prose + foreign + junk)], SCHEMA)
+    assert {r.doc_id for r in quality.keep_good_texts(df).collect()} == set(range(315))
+
+
 def test_private_data_is_found_and_redacted(spark):
     # Made-up addresses, numbers and a made-up token.
     text = 'write me@a.example.com or +1 (555) 010-0199, 10.0.0.256, 10.0.0.7; 4111 1111 1111 1111; token = "ab12cd34ef56ab78cd90ef12"'
