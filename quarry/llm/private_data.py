@@ -1,12 +1,14 @@
 r"""Personal data and secrets in texts, found by patterns and by weakly supervised span classification.
 
-Addresses of e-mail and IP, payment cards and phone numbers follow fixed patterns and checks. Long codes are candidates
-for one more kind, `secret`: a shape labeler, a word-list labeler and context labelers vote on each, expectation-
-maximisation over the counted vote patterns estimates how reliable they are, and a classifier over the votes, fitted to
-the estimated probabilities, decides.
-
-Spans count code points, with an exclusive end. Null and empty texts have none. Rows are never dropped or merged. All
-patterns run in linear time: a match can only begin where a run of its characters begins or the last match ended.
+Addresses of e-mail and IP, payment cards and phone numbers follow fixed patterns and checks. Long codes with a digit are
+candidates for one more kind, `secret`. Labelers vote on each: by its shape and length, by gazetteers of known key prefixes
+and of words that name secrets or harmless codes, and by the context it stands in. Expectation-maximisation over the counted
+vote patterns estimates how reliable they are. A classifier over features of the span, fitted to the probabilities that
+follow from the votes, decides.
+
+Spans count code points, with an exclusive end. Null and empty texts have none. Rows are never dropped or merged, an empty
+table gives an empty result, and texts of any length are searched whole. Columns that have the name of an added one are
+replaced by it; all others are kept. A match can only begin where a run of its characters begins or the last match ended.
 """
 
 from __future__ import annotations
@@ -27,11 +29,17 @@ PATTERNS = {
 KINDS = (*PATTERNS, "secret")
 #: A text without this character or pattern has no match, and isn't searched further.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
-CODE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
-#: Words before a code that tell what it is.
+CODE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{12,}+"
+#: Beginnings of keys and tokens of widely used services, as published in their documentation.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "eyJ")
+#: Words before a code that tell what it is: a secret, or something that anyone may read.
 SECRET_WORDS = ("token", "secret", "password", "passwd", "passwort", "api_key", "api-key", "apikey", "access_key",
                 "private_key", "credential", "bearer", "authorization", "contraseña", "clave", "clef", "schlüssel")
+PUBLIC_WORDS = ("version", "commit", "sha1", "sha256", "md5", "checksum", "isbn", "issn", "doi", "invoice", "order", "serial",
+                "http", "www", "file", "page", "figure")
 CONTEXT = 32
+#: Matches whose places are added up together. Arrays are copied as they grow, so texts with many matches take them in parts.
+PART = 256
 
 
 def digits(match: Column) -> Column:
@@ -71,8 +79,17 @@ def located(text: Column, pattern: str, kind: str, needed: str | None = None) ->
                         F.substring(item["gap"], -CONTEXT, CONTEXT).alias("before"))
         return F.struct(end.alias("end"), F.array_append(done["spans"], span).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(kinds).alias("spans"))
-    found = F.aggregate(F.filter(zipped, lambda item: item["match"].isNotNull()), start, add, lambda done: done["spans"])
+    def add_part(part: Column, offset: Column) -> Column:
+        start = F.struct(offset.alias("end"), F.array().cast(kinds).alias("spans"))
+        return F.aggregate(part, start, add, lambda done: done["spans"])
+
+    items = F.filter(zipped, lambda item: item["match"].isNotNull())
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PART).cast("int")),
+                        lambda i: F.slice(items, i * PART + 1, F.lit(PART)))
+    lengths = F.transform(parts, lambda part: F.aggregate(
+        part, F.lit(0), lambda total, item: total + F.length(item["gap"]) + F.length(item["match"])))
+    offsets = F.aggregate(lengths, F.array(F.lit(0)), lambda done, length: F.array_append(done, F.element_at(done, -1) + length))
+    found = F.flatten(F.zip_with(parts, F.slice(offsets, F.lit(1), F.size(parts)), add_part))
     possible = F.contains(text, F.lit(needed)) if needed else text.rlike("[0-9]")
     return F.when(possible & text.rlike(pattern), found).otherwise(F.array().cast(kinds))
 
@@ -91,19 +108,34 @@ def code_votes(code: Column) -> dict[str, Column]:
     """Each labeler's vote on a candidate: 1 secret, 0 not, null if it can't tell."""
     match, before = code["match"], code["before"]
     letters = F.length(F.regexp_replace(match, "[^A-Za-z]+", ""))
-    return {"shape": F.when((letters >= 3) & (F.length(digits(match)) >= 3), 1).otherwise(0),
-            "unlike_words": F.when(match.rlike("[A-Za-z]{12}|(.)\\1{5}"), 0).otherwise(1),
-            "named": F.when(before.rlike("(?i)" + "|".join(SECRET_WORDS)), 1),
-            "assigned": F.when(before.rlike("[=:] *[\"'`]?$"), 1).when(before.rlike("[a-z,] $"), 0)}
+    return {"mixed": F.when((letters >= 3) & (F.length(digits(match)) >= 3), 1).otherwise(0),
+            "key_length": F.when(F.length(match).isin(32, 40, 64), 1).when(F.length(match) < 20, 0),
+            "unlike_words": F.when(match.rlike("[A-Za-z]{12}|(?<![^/_-])[A-Za-z][a-z]{3,}(?![^/_-])|(.)\\1{5}"), 0).otherwise(1),
+            "known_prefix": F.when(match.rlike("^(?:" + "|".join(KEY_PREFIXES) + ")"), 1),
+            "named": F.when(before.rlike("(?i)" + "|".join(SECRET_WORDS)), 1).when(before.rlike("(?i)" + "|".join(PUBLIC_WORDS)), 0),
+            "assigned": F.when(before.rlike("[=:] *[\"'`]?$"), 1).when(before.rlike("\\p{L},? $"), 0)}
+
+
+def code_features(code: Column) -> dict[str, Column]:
+    """What the classifier sees of a candidate, each 1 or 0."""
+    match, before = code["match"], code["before"]
+    turns = F.length(F.regexp_replace(match, "[A-Za-z]+|[0-9]+", "."))
+    features = {"long": F.length(match) >= 20, "very_long": F.length(match) >= 32, "only_digits": ~match.rlike("[A-Za-z]"),
+                "many_turns": 5 * turns >= F.length(match), "long_word": match.rlike("[A-Za-z]{9}"), "both_cases": match.rlike("[a-z].*[A-Z]|[A-Z].*[a-z]"),
+                "in_parts": match.rlike("[-/_].*[-/_]"), "quoted": before.rlike("[\"'`]$"), "after_sign": before.rlike("[=:] *[\"'`]?$"),
+                "after_name": before.rlike("(?i)(?:" + "|".join(SECRET_WORDS) + r")\W*$")}
+    return {name: value.cast("int") for name, value in features.items()}
 
 
 def fit_secrets(candidates: DataFrame) -> tuple[float, list[dict[int | None, float]]]:
-    """Fit the classifier of secrets on the votes on all candidates."""
+    """Fit the classifier of secrets on all candidates: features against the probability that the labelers' votes give."""
     code = F.col("code")
-    patterns = vote_patterns(candidates.select(F.explode("_codes").alias("code")), code_votes(code))
-    n = len(code_votes(code))
-    model = fit_reliabilities(patterns, n, prior=0.5, rates=(0.2, 0.9))
-    return fit_classifier(patterns, [posterior(*model, pattern) for pattern, _ in patterns], n)
+    votes, features = code_votes(code), code_features(code)
+    counted = vote_patterns(candidates.select(F.explode("_codes").alias("code")), votes | features)
+    n = len(votes)
+    labelers = fit_reliabilities([(pattern[:n], count) for pattern, count in counted], n, prior=0.5, rates=(0.2, 0.9))
+    return fit_classifier([(pattern[n:], count) for pattern, count in counted],
+                          [posterior(*labelers, pattern[:n]) for pattern, _ in counted], len(features))
 
 
 def find_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -111,16 +143,18 @@ def find_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     `private_spans` are the base spans and the secrets found. `kind_order` is a place in KINDS.
     """
-    found = find_candidates(docs, text)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    found = find_candidates(docs.select(row, F.col(f"`{text}`").alias("text")))
     model = fit_secrets(found)
-    secrets = F.filter("_codes", lambda code: probability(*model, list(code_votes(code).values())) >= 0.5)
+    secrets = F.filter("_codes", lambda code: probability(*model, list(code_features(code).values())) >= 0.5)
 
     def plain(spans: Column) -> Column:
         return F.sort_array(F.transform(spans, lambda span: F.struct(
             span["start"].alias("start"), span["kind_order"].alias("kind_order"), span["end"].alias("end"))))
 
-    return found.withColumns({"base_spans": plain(F.col("_base")),
-                              "private_spans": plain(F.concat("_base", secrets))}).drop("_base", "_codes")
+    added = {"base_spans": plain(F.col("_base")), "private_spans": plain(F.concat("_base", secrets))}
+    return found.select(*[F.col("row").getField(name).alias(name) for name in docs.columns if name not in added],
+                        *[spans.alias(name) for name, spans in added.items()])
 
 
 def span_text(spans: Column) -> Column:
@@ -135,7 +169,8 @@ def redact_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Of spans that overlap, the first gives the kind and the text up to the last one's end is replaced.
     """
-    found = find_private_data(docs.withColumn("_text", F.col(f"`{text}`")), "_text")
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    found = find_private_data(docs.select(row, F.col(f"`{text}`").alias("_text")), "_text")
     merged = "array<struct<start:int,kind_order:int,end:int>>"
 
     def add(done: Column, span: Column) -> Column:
@@ -154,7 +189,7 @@ def redact_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
         F.element_at(kinds, item["span"]["kind_order"] + 1)))
     rest = F.substring(F.col("_text"), F.element_at("_spans.end", -1) + 1, F.length("_text"))
     redacted = F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return apart.withColumn(text, redacted).select(*[F.col(f"`{name}`") for name in docs.columns])
+    return apart.select(*[(redacted if name == text else F.col("row").getField(name)).alias(name) for name in docs.columns])
 
 
 def document_private_data(spark: SparkSession, base_dir: str) -> DataFrame:

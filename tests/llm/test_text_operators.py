@@ -208,6 +208,48 @@ def test_private_data_is_found_and_redacted(spark):
     assert clean[1] == 'write <EMAIL> or <PHONE>, 10.0.0.256, <IP>; <CARD>; token = "<SECRET>"' and (clean[2], clean[3]) == (None, "")
 
 
+def private_spans_by_definition(text):
+    def luhn(number):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+             (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda m: all(int(part) <= 255 for part in m.split("."))),
+             (r"[0-9](?:[ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    return sorted((m.start(), kind, m.end()) for kind, (pattern, accept) in enumerate(kinds)
+                  for m in re.finditer(pattern, text or "") if accept(m.group()))
+
+
+def test_private_data_equals_brute_force(spark, rows):
+    rng = random.Random(12)
+    # Made-up pieces of addresses and numbers, joined at random; the last text has more matches than are placed together.
+    bits = ["a.b@", "@x", ".org", "1", "42", "255", "256", ".", " ", "-", "+4", "(0)", "4111 1111 1111 1111", "4111111111111112", "é", "😀", "\n"]
+    texts = [text for _, text, _ in rows] + ["".join(rng.choices(bits, k=30)) for _ in range(400)] + ["é a@b.c " * 1500]
+    df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA).repartition(4)
+    got = {r.doc_id: [tuple(span) for span in r.base_spans] for r in private_data.find_private_data(df).collect()}
+    assert got == {i: private_spans_by_definition(text) for i, text in enumerate(texts)}
+
+
+def test_secrets_are_told_from_other_codes(spark):
+    """Labelers disagree on long numbers, dated names and hashes; all keys are made up for the test."""
+    rng = random.Random(13)
+    key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    secrets = [f'see token = "{key(40)}" here' for _ in range(20)] + [f"password: {key(24)}" for _ in range(10)]
+    others = [f"the number {rng.randrange(10 ** 15, 10 ** 16)} was drawn" for _ in range(30)]
+    others += [f"in report-2026-{i:02}-summary-final we said" for i in range(10, 30)]
+    df = spark.createDataFrame([(i, text, "x") for i, text in enumerate(secrets + others)], SCHEMA)
+    found = {r.doc_id for r in private_data.find_private_data(df).where("exists(private_spans, s -> s.kind_order = 4)").collect()}
+    assert found == set(range(len(secrets)))
+
+
+def test_redaction_keeps_columns_with_clashing_names(spark):
+    # A made-up address.
+    df = spark.createDataFrame([(1, "to a@b.example", 5, 6, 7)], "doc_id long, text string, _text long, row long, private_spans long")
+    assert [tuple(r) for r in private_data.redact_private_data(df).collect()] == [(1, "to <EMAIL>", 5, 6, 7)]
+
+
 def test_leaked_items_are_found_with_edits(spark):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(500)]
