@@ -41,15 +41,21 @@ SELECT column_name, skew,
   CASE WHEN skew IS NULL THEN NULL WHEN skew > 0 THEN 'right' WHEN skew < 0 THEN 'left' ELSE 'none' END AS direction
 FROM ({skew_sql("loan_applications", LOAN_NUMERIC)})
 """
-LOAN_HIGH_CORRELATIONS_SQL = f"""
-WITH c AS ({LOAN_CORRELATION_SQL}),
-pos AS (SELECT * FROM (VALUES {", ".join(f"('{n}', {i})" for i, n in enumerate(LOAN_NUMERIC))}) t(name, i))
+
+
+def high_correlations_sql(table: str, names: list[str]) -> str:
+    return f"""
+WITH c AS ({correlation_sql(table, names)}),
+pos AS (SELECT * FROM (VALUES {", ".join(f"('{n}', {i})" for i, n in enumerate(names))}) t(name, i))
 SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, p1.i, p2.i) AS INTEGER) AS rank, col1, col2, r,
        abs(r) > 0.8 AS strong
 FROM c JOIN pos p1 ON p1.name = c.col1 JOIN pos p2 ON p2.name = c.col2
 WHERE abs(r) > 0.5
 """
 
+
+LOAN_HIGH_CORRELATIONS_SQL = high_correlations_sql("loan_applications", LOAN_NUMERIC)
+
 LOAN_OVERVIEW_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS n_rows, 22 AS n_columns,
   CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_applications)) AS BIGINT) AS n_duplicates,
