@@ -13,6 +13,8 @@ replaced by it; all others are kept. A match can only begin where a run of its c
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,11 @@ def accepted(kind: str, match: Column) -> Column:
             "phone": lambda: n.between(9, 15)}[kind]()
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def located(text: Column, pattern: str, kind: str, needed: str | None = None) -> Column:
     """All matches as an array of (start, end, kind_order, match, before), `before` being the text up to CONTEXT ahead."""
     order = KINDS.index(kind)
@@ -83,13 +90,17 @@ def located(text: Column, pattern: str, kind: str, needed: str | None = None) ->
         start = F.struct(offset.alias("end"), F.array().cast(kinds).alias("spans"))
         return F.aggregate(part, start, add, lambda done: done["spans"])
 
-    items = F.filter(zipped, lambda item: item["match"].isNotNull())
-    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PART).cast("int")),
-                        lambda i: F.slice(items, i * PART + 1, F.lit(PART)))
-    lengths = F.transform(parts, lambda part: F.aggregate(
-        part, F.lit(0), lambda total, item: total + F.length(item["gap"]) + F.length(item["match"])))
-    offsets = F.aggregate(lengths, F.array(F.lit(0)), lambda done, length: F.array_append(done, F.element_at(done, -1) + length))
-    found = F.flatten(F.zip_with(parts, F.slice(offsets, F.lit(1), F.size(parts)), add_part))
+    def cut(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PART).cast("int")),
+                           lambda i: F.slice(items, i * PART + 1, F.lit(PART)))
+
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.aggregate(
+            part, F.lit(0), lambda total, item: total + F.length(item["gap"]) + F.length(item["match"])))
+        offsets = F.aggregate(lengths, F.array(F.lit(0)), lambda done, length: F.array_append(done, F.element_at(done, -1) + length))
+        return F.flatten(F.zip_with(parts, F.slice(offsets, F.lit(1), F.size(parts)), add_part))
+
+    found = once(once(F.filter(zipped, lambda item: item["match"].isNotNull()), cut), place)
     possible = F.contains(text, F.lit(needed)) if needed else text.rlike("[0-9]")
     return F.when(possible & text.rlike(pattern), found).otherwise(F.array().cast(kinds))
 
