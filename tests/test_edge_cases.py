@@ -141,3 +141,20 @@ def test_correlations_leave_out_nulls_by_pair_and_columns_that_do_not_vary(spark
         spark.createDataFrame(rows, "a double, b double, c double, d double")).collect()}
     assert got["a", "b"] == (3, pytest.approx(np.corrcoef([1, 3, 4], [2, 5, 7])[0, 1])) and got["b", "d"] == (2, pytest.approx(-1.0))
     assert got["a", "c"] == (4, None) and got["a", "d"] == (1, None)
+
+
+def test_features_are_chosen_without_counting_every_text(spark, monkeypatch):
+    """The choice is that of the full report, also at its limits, and only texts with few values are counted one by one."""
+    df = spark.range(4000).selectExpr(
+        "id", "if(id % 9 = 0, null, id % 2) as y", "concat('n', id) as note", "string(id % 50) as fifty", "string(id % 51) as more",
+        "if(id % 2 = 0, null, 'a') as half", "if(id % 4 < 3, null, 1.5D) as rare", "cast(null as string) as nothing", "current_date() as day",
+        "'x' as `odd name.1`")
+    report = {r["column_name"] for r in FE.prune_features(df, "y").where("kept").collect()}
+    counted = []
+    real = FE._long
+    monkeypatch.setattr(FE, "_long", lambda table, names, cast: counted.extend(names) or real(table, names, cast))
+    monkeypatch.setattr(FE, "_long_keys", None)
+    assert FE.kept_features(df, "y") == [c for c in df.columns if c in report]
+    assert {"fifty", "odd name.1"} <= report and not {"note", "more", "rare", "nothing", "day"} & report
+    assert "note" not in counted and "fifty" in counted
+    assert FE.kept_features(df.where("false"), "y") == ["id", "note", "fifty", "more", "half", "rare", "nothing", "odd name.1"]
