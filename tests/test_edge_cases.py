@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.operators import features as FE
 from quarry.operators import profile as P
 from quarry.operators import target as T
-from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.quantiles import bracket_exprs, exact_quantiles
 from quarry.sources.tables import normalise_nan
 
 
@@ -158,3 +158,13 @@ def test_features_are_chosen_without_counting_every_text(spark, monkeypatch):
     assert {"fifty", "odd name.1"} <= report and not {"note", "more", "rare", "nothing", "day"} & report
     assert "note" not in counted and "fifty" in counted
     assert FE.kept_features(df.where("false"), "y") == ["id", "note", "fifty", "more", "half", "rare", "nothing", "odd name.1"]
+
+
+def test_bounds_of_quantiles_share_one_sketch(spark):
+    df = spark.range(1, 100_001).select(F.col("id").cast("double").alias("v"))
+    bounds = df.agg(*bracket_exprs(F.col("v"), [0.25, 0.5]))
+    assert bounds._jdf.queryExecution().sparkPlan().toString().count("partial_percentile_approx(") == 1
+    row = bounds.first()
+    assert len(row["__lo"]) == len(row["__hi"]) == 2
+    assert all(lo < p * 100_000 < hi for lo, p, hi in zip(row["__lo"], [0.25, 0.5], row["__hi"]))
+    assert tuple(df.where("v < 0").agg(*bracket_exprs(F.col("v"), [0.5])).first()) == (None, None)
