@@ -71,3 +71,19 @@ def test_places_agree_with_a_walk_down_the_tree():
         for _ in range(7):
             node = 2 * node + 1 + int(bins[feature[node], row] > cut[node])
         assert got == node - 127
+
+
+def test_leaves_hold_the_means_of_their_drawn_rows(spark, numbers):
+    x, y = numbers
+    data = T.binned(table(spark, x, y + x[:, 0]), 3, len(y))
+    model = T.fit_forest(data, None, 5, 6, 3, 42)  # all features at each node: larger children are not counted themselves
+    blocks = data.blocks.collect()
+    for tree in range(5):
+        sums = np.zeros((2, 64))
+        for number, bins, label in blocks:
+            rows, weight = T.drawn(T.draws(), 42, tree, number, len(label))
+            leaf = T.places(bins, model.feature[tree], model.cut[tree], 6, rows)
+            np.add.at(sums[0], leaf, weight)
+            np.add.at(sums[1], leaf, weight * label[rows])
+        filled = sums[0] > 0
+        assert np.allclose(5 * model.value[tree, filled, 0], sums[1, filled] / sums[0, filled])
