@@ -87,3 +87,13 @@ def test_leaves_hold_the_means_of_their_drawn_rows(spark, numbers):
             np.add.at(sums[1], leaf, weight * label[rows])
         filled = sums[0] > 0
         assert np.allclose(5 * model.value[tree, filled, 0], sums[1, filled] / sums[0, filled])
+
+
+def test_boosting_gives_the_same_trees_however_often_sums_are_kept(spark, numbers, monkeypatch):
+    x, y = numbers
+    data = T.binned(table(spark, x, y + x[:, 0]), 3, len(y))
+    found = []
+    for rounds in (1, 4, 50):
+        monkeypatch.setattr(T, "ROUNDS_KEPT", rounds)
+        found.append(T.fit_boosted(data, None, 9, 3, 0.1).value)
+    assert np.allclose(found[0], found[1]) and np.allclose(found[1], found[2])
